@@ -1,0 +1,23 @@
+"""Each job that has a plain-SQL statement of its result matches it on DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from playlog.jobs import load, reference_sql, reference_sql_names
+
+from compare import assert_same
+
+JOB_MODULES = [load]
+
+
+def _job(name):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql(spark, sf001, name):
+    assert_same(_job(name)(spark, sf001), sf001, reference_sql(name))
