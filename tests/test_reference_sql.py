@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from playlog.jobs import load, reference_sql, reference_sql_names
+from playlog.jobs import listening, load, reference_sql, reference_sql_names
 
 from compare import assert_same
 
-JOB_MODULES = [load]
+JOB_MODULES = [load, listening]
 
 
 def _job(name):
