@@ -37,12 +37,22 @@ def explode_page_items(pages: DataFrame) -> DataFrame:
     Values are copied as given. The first element of ``track.artists`` supplies
     the artist columns (null when that list is empty or null).
     """
-    exploded = distinct_pages(pages).select(*PAGE_KEY, F.posexplode("items").alias("pos", "item"))
+    return _flatten(distinct_pages(pages).select(*PAGE_KEY, F.posexplode("items").alias("pos", "item")))
+
+
+def explode_page_items_landed(pages: DataFrame) -> DataFrame:
+    """Like :func:`explode_page_items` but for every landed row, copies included, with ``landed_at``."""
+    exploded = pages.select(*PAGE_KEY, "landed_at", F.posexplode("items").alias("pos", "item"))
+    return _flatten(exploded, ["landed_at"])
+
+
+def _flatten(exploded: DataFrame, extra: list[str] | None = None) -> DataFrame:
     track = F.col("item.track")
     artist = first_element(track.getField("artists"))
     album = track.getField("album")
     return exploded.select(
         *PAGE_KEY,
+        *(extra or []),
         F.col("pos").cast("int").alias("pos"),
         F.col("item.played_at").alias("played_at"),
         track.getField("id").alias("track_id"),
