@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from playlog.jobs import audit, listening, load, reference_sql, reference_sql_names
+from playlog.jobs import audit, insights, listening, load, reference_sql, reference_sql_names
 
 from compare import assert_same
 
-JOB_MODULES = [load, listening, audit]
+JOB_MODULES = [load, listening, audit, insights]
 
 
 def _job(name):
