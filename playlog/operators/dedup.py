@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # First-seen order of an item: earliest poll, then listener, then page position.
@@ -24,15 +24,24 @@ def no_null(columns: Sequence[str]) -> Column:
 
 
 def first_row_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                      columns: Sequence[str] | None = None, drop_null_keys: bool = True) -> DataFrame:
+                      columns: Sequence[str] | None = None, drop_null_keys: bool = True,
+                      combine: bool = True) -> DataFrame:
     """One whole row per key: the row that is smallest in ``order``.
 
     The row is kept whole, nulls included; a later row never fills a null.
+    ``combine=True`` aggregates with ``min_by``, which reduces each key map-side
+    before the shuffle: use it when one key can hold a large share of the rows
+    (an album, an artist). ``combine=False`` ranks rows in a window after one
+    shuffle and one sort: cheaper when every key holds only a few rows (a page,
+    a play).
     """
     key = list(key)
     columns = [c for c in (columns or df.columns) if c not in key]
     if drop_null_keys:
         df = df.where(no_null(key))
+    if not combine:
+        ranked = df.withColumn("_nth", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+        return ranked.where(F.col("_nth") == 1).select(*key, *columns)
     picked = df.groupBy(*key).agg(
         F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_first")
     )
@@ -58,7 +67,7 @@ def dedup_plays(play_rows: DataFrame) -> DataFrame:
     rows = play_rows.where(F.col("timestamp_id").isNotNull())
     return first_row_per_key(
         rows, ["listener_id", "timestamp_id"], ("polled_at", "pos"),
-        ["track_name", "popularity", "track_id", "album_id", "artist_id", "polled_at"],
+        ["track_name", "popularity", "track_id", "album_id", "artist_id", "polled_at"], combine=False,
     )
 
 

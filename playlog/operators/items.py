@@ -9,10 +9,11 @@ depend on the physical order of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import first_element, lookback_cutoff, parse_instant, parse_release_date, to_wall_clock
+from playlog.operators.dedup import no_null
 from playlog.schemas import ITEM_KEY, PAGE_KEY
 
 LOOKBACK_HOURS = 24
@@ -22,13 +23,14 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per page ``(listener_id, polled_at)``: the items of its earliest landing.
 
     Rows equal in ``(listener_id, polled_at, landed_at)`` are exact copies, so the
-    choice is deterministic; a null landing time sorts first. The aggregation is
-    keyed by page, so no key is hot.
+    choice is deterministic; a null landing time sorts first. A page has only a
+    few copies, so rows are ranked after one shuffle by page key rather than
+    aggregated map-side, and everything downstream that groups by page reuses
+    that clustering.
     """
-    return pages.groupBy(*PAGE_KEY).agg(
-        F.min_by("items", F.struct("landed_at")).alias("items"),
-        F.min("landed_at").alias("landed_at"),
-    )
+    first = Window.partitionBy(*PAGE_KEY).orderBy(F.col("landed_at").asc_nulls_first())
+    ranked = pages.where(no_null(PAGE_KEY)).withColumn("_nth", F.row_number().over(first))
+    return ranked.where(F.col("_nth") == 1).select(*PAGE_KEY, "items", "landed_at")
 
 
 def explode_page_items(pages: DataFrame) -> DataFrame:

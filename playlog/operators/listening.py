@@ -21,7 +21,8 @@ PLAY_COLUMNS = ["track_name", "popularity", "track_id", "album_id", "artist_id",
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
     """One row per play key; ``day`` is the UTC-7 date of the play."""
-    rows = first_row_per_key(plays, ["listener_id", "timestamp_id"], ["date_time_inserted", "track_id"], PLAY_COLUMNS)
+    rows = first_row_per_key(plays, ["listener_id", "timestamp_id"], ["date_time_inserted", "track_id"], PLAY_COLUMNS,
+                             combine=False)
     return rows.withColumn("day", F.to_date("timestamp_id"))
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.operators import dedup, items as it, quality
@@ -59,22 +59,33 @@ def _batch_date_range(plays: DataFrame) -> tuple | None:
     return None if row is None or row.lo is None else (row.lo, row.hi)
 
 
-def append_new_rows(star: StarTables, albums: DataFrame, artists: DataFrame, plays: DataFrame,
-                    options: LoadOptions) -> dict[str, DataFrame]:
+def append_new_rows(star, albums: DataFrame, artists: DataFrame, plays: DataFrame,
+                    options: LoadOptions, date_range: tuple | None = None, keep_rows: bool = True) -> dict:
     """Anti-join deduplicated rows with the stored keys and append them, dimensions first.
 
-    Returns the appended rows per table (checkpointed, so they stay valid after the write).
+    ``star`` is any table store with ``read`` and ``append`` (Parquet or JDBC).
+    With ``keep_rows`` the appended rows are returned per table, checkpointed so
+    they stay valid after the write; otherwise only their counts are returned,
+    observed during the write itself.
     """
-    appended: dict[str, DataFrame] = {}
-    for table, rows in (("albums", albums), ("artists", artists)):
-        new = _materialize(dedup.new_rows(rows, star.read(table), STAR_KEYS[table]))
-        star.append(table, new)
-        appended[table] = new
-    plays = _materialize(plays)
-    keys = scan_loaded_keys(star.read("plays"), STAR_KEYS["plays"], _batch_date_range(plays))
-    new_plays = _materialize(dedup.new_rows(plays, keys, STAR_KEYS["plays"]))
-    star.append("plays", stamp_inserted_at(new_plays, options.stamp()))
-    appended["plays"] = new_plays
+    appended: dict = {}
+    for table, rows in (("albums", albums), ("artists", artists), ("plays", plays)):
+        stored = star.read(table)
+        if table == "plays":
+            rows = plays
+            stored = scan_loaded_keys(stored, STAR_KEYS["plays"],
+                                      date_range if date_range is not None else _batch_date_range(plays))
+        new = dedup.new_rows(rows, stored, STAR_KEYS[table])
+        if keep_rows:
+            new = _materialize(new)
+            appended[table] = new
+        else:
+            seen = Observation(f"appended_{table}")
+            new = new.observe(seen, F.count(F.lit(1)).alias("rows"))
+            appended[table] = seen
+        star.append(table, stamp_inserted_at(new, options.stamp()) if table == "plays" else new)
+    if not keep_rows:
+        appended = {t: int(o.get["rows"]) for t, o in appended.items()}
     return appended
 
 
@@ -82,24 +93,24 @@ def run_batch(spark: SparkSession, pages: DataFrame, star: StarTables,
               options: LoadOptions | None = None) -> DataFrame:
     """The daily load over a batch of pages; returns ``(table_name, status, appended)``.
 
-    Every check runs before any write. If an error-level check fails nothing is
-    written (status ``rejected``); if no item survives the lookback nothing is
-    written (``empty``); otherwise unstored keys are appended (``loaded``).
+    Every check runs before any write, in one job. If an error-level check fails
+    nothing is written (status ``rejected``); if no item survives the lookback
+    nothing is written (``empty``); otherwise unstored keys are appended
+    (``loaded``).
     """
     options = options or LoadOptions()
     star.create_if_absent()
     batch = PageBatch(pages, options.hours, options.artist_name_from, options.page_cap).persist()
     try:
-        reports = [quality.validate_plays(batch), quality.validate_albums(batch), quality.validate_artists(batch)]
-        failures = quality.failed_checks([r.select("table_name", "check_name", "severity", "violations")
-                                          for r in reports])
-        if failures:
+        report = quality.load_report(batch)
+        pages_row = next(r for r in report if r.check_name == "not_empty")
+        if quality.failed_checks(report):
             status, counts = "rejected", {}
-        elif batch.kept.limit(1).count() == 0:
+        elif pages_row.violations == pages_row._pages:
             status, counts = "empty", {}
         else:
-            appended = append_new_rows(star, batch.albums, batch.artists, batch.plays, options)
-            status, counts = "loaded", {t: df.count() for t, df in appended.items()}
+            counts = append_new_rows(star, batch.albums, batch.artists, batch.plays, options, keep_rows=False)
+            status = "loaded"
     finally:
         batch.unpersist()
     rows = [(t, status, counts.get(t, 0)) for t in ("plays", "albums", "artists")]
