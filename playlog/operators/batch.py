@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions import parse_release_date
 from playlog.operators import dedup, items as it
+from playlog.schemas import PAGE_KEY
 
 
 class PageBatch:
@@ -40,13 +41,18 @@ class PageBatch:
     def items(self) -> DataFrame:
         return it.with_lookback(it.explode_page_items(self.pages), self.hours)
 
+    @cached_property
+    def kept_pages(self) -> DataFrame:
+        return it.kept_pages(self.pages, self.hours)
+
     @cached_property
     def kept(self) -> DataFrame:
-        return self.items.where("kept").drop("kept")
+        return it.explode_kept_pages(self.kept_pages)
 
     @cached_property
     def page_counts(self) -> DataFrame:
-        return it.page_item_counts(self.pages, self.hours)
+        counts = self.kept_pages.select(*PAGE_KEY, "items", "kept")
+        return counts.withColumn("stale", F.col("items") - F.col("kept"))
 
     @cached_property
     def play_rows(self) -> DataFrame:
@@ -80,9 +86,9 @@ class PageBatch:
         return batch
 
     def persist(self) -> PageBatch:
-        """Keep the flattened items for the actions of one run."""
-        self.items.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(self.items)
+        """Keep the deduplicated pages with their kept items for the actions of one run."""
+        self.kept_pages.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(self.kept_pages)
         return self
 
     def unpersist(self) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions import first_element, lookback_cutoff, parse_instant, parse_release_date, to_wall_clock
 from playlog.operators.dedup import no_null
-from playlog.schemas import ITEM_KEY, PAGE_KEY
+from playlog.schemas import ITEM_KEY, PAGE, PAGE_KEY
 
 LOOKBACK_HOURS = 24
 
@@ -71,6 +71,34 @@ def _flatten(exploded: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
+def kept_pages(pages: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """One row per distinct page (earliest landing) carrying only its kept items.
+
+    The lookback runs inside each page row before the page shuffle, so stale
+    items (often half of a page) are never shuffled. Each kept element keeps its
+    original position ``pos`` and its parsed ``instant``. ``items`` and ``kept``
+    count the page's elements before and after the lookback.
+    """
+    cutoff = lookback_cutoff("polled_at", hours)
+    items = F.coalesce(F.col("items"), F.array().cast(PAGE["items"].dataType))
+    timed = F.transform(items, lambda x, i: F.struct(i.alias("pos"), x.alias("item"),
+                                                     parse_instant(x["played_at"]).alias("instant")))
+    kept = F.filter(timed, lambda e: e["instant"].isNull() | (e["instant"] >= cutoff))
+    rows = pages.where(no_null(PAGE_KEY)).select(
+        *PAGE_KEY, "landed_at", F.size(items).cast("long").alias("items"), kept.alias("kept_items"))
+    first = Window.partitionBy(*PAGE_KEY).orderBy(F.col("landed_at").asc_nulls_first())
+    ranked = rows.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") == 1)
+    return ranked.select(*PAGE_KEY, "items", F.size("kept_items").cast("long").alias("kept"), "kept_items")
+
+
+def explode_kept_pages(kept: DataFrame) -> DataFrame:
+    """Kept items of :func:`kept_pages` as flat rows with ``instant``."""
+    exploded = kept.select(*PAGE_KEY, F.explode("kept_items").alias("k"))
+    flat = exploded.select(*PAGE_KEY, F.col("k.pos").alias("pos"), F.col("k.item").alias("item"),
+                           F.col("k.instant").alias("instant"))
+    return _flatten(flat, ["instant"])
+
+
 def with_lookback(items: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Add ``instant`` (parsed play time) and ``kept`` (survives the lookback).
 
