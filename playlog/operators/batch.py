@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from playlog.functions import parse_release_date
 from playlog.operators import dedup, items as it
-from playlog.schemas import PAGE_KEY
 
 
 class PageBatch:
@@ -42,17 +41,16 @@ class PageBatch:
         return it.with_lookback(it.explode_page_items(self.pages), self.hours)
 
     @cached_property
-    def kept_pages(self) -> DataFrame:
-        return it.kept_pages(self.pages, self.hours)
+    def _kept_and_counts(self) -> tuple[DataFrame, DataFrame]:
+        return it.kept_items_of_pages(self.pages, self.hours)
 
     @cached_property
     def kept(self) -> DataFrame:
-        return it.explode_kept_pages(self.kept_pages)
+        return self._kept_and_counts[0]
 
     @cached_property
     def page_counts(self) -> DataFrame:
-        counts = self.kept_pages.select(*PAGE_KEY, "items", "kept")
-        return counts.withColumn("stale", F.col("items") - F.col("kept"))
+        return self._kept_and_counts[1]
 
     @cached_property
     def play_rows(self) -> DataFrame:
@@ -86,9 +84,10 @@ class PageBatch:
         return batch
 
     def persist(self) -> PageBatch:
-        """Keep the deduplicated pages with their kept items for the actions of one run."""
-        self.kept_pages.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(self.kept_pages)
+        """Keep the kept items and page counts for the actions of one run."""
+        for df in (self.kept, self.page_counts):
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(df)
         return self
 
     def unpersist(self) -> None:

@@ -9,7 +9,7 @@ depend on the physical order of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import first_element, lookback_cutoff, parse_instant, parse_release_date, to_wall_clock
@@ -71,32 +71,45 @@ def _flatten(exploded: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
-    """One row per distinct page (earliest landing) carrying only its kept items.
+_NO_LANDING = -(2 ** 63)
 
-    The lookback runs inside each page row before the page shuffle, so stale
-    items (often half of a page) are never shuffled. Each kept element keeps its
-    original position ``pos`` and its parsed ``instant``. ``items`` and ``kept``
-    count the page's elements before and after the lookback.
+
+def _landing_order() -> Column:
+    return F.coalesce(F.unix_micros("landed_at"), F.lit(_NO_LANDING))
+
+
+def page_landings(pages: DataFrame) -> DataFrame:
+    """Per page key: the earliest landing (as an order value) and its number of items.
+
+    Keys and counts only, aggregated map-side: the page payload is not shuffled.
     """
-    cutoff = lookback_cutoff("polled_at", hours)
-    items = F.coalesce(F.col("items"), F.array().cast(PAGE["items"].dataType))
-    timed = F.transform(items, lambda x, i: F.struct(i.alias("pos"), x.alias("item"),
-                                                     parse_instant(x["played_at"]).alias("instant")))
-    kept = F.filter(timed, lambda e: e["instant"].isNull() | (e["instant"] >= cutoff))
     rows = pages.where(no_null(PAGE_KEY)).select(
-        *PAGE_KEY, "landed_at", F.size(items).cast("long").alias("items"), kept.alias("kept_items"))
-    first = Window.partitionBy(*PAGE_KEY).orderBy(F.col("landed_at").asc_nulls_first())
-    ranked = rows.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") == 1)
-    return ranked.select(*PAGE_KEY, "items", F.size("kept_items").cast("long").alias("kept"), "kept_items")
+        *PAGE_KEY, _landing_order().alias("_landing"),
+        F.size(F.coalesce(F.col("items"), F.array().cast(PAGE["items"].dataType))).cast("long").alias("_n"))
+    return rows.groupBy(*PAGE_KEY).agg(F.min("_landing").alias("_first"), F.min_by("_n", "_landing").alias("items"))
 
 
-def explode_kept_pages(kept: DataFrame) -> DataFrame:
-    """Kept items of :func:`kept_pages` as flat rows with ``instant``."""
-    exploded = kept.select(*PAGE_KEY, F.explode("kept_items").alias("k"))
-    flat = exploded.select(*PAGE_KEY, F.col("k.pos").alias("pos"), F.col("k.item").alias("item"),
-                           F.col("k.instant").alias("instant"))
-    return _flatten(flat, ["instant"])
+def kept_items_of_pages(pages: DataFrame, hours: int = LOOKBACK_HOURS) -> tuple[DataFrame, DataFrame]:
+    """Kept items of distinct pages (earliest landing) and per-page ``items, kept, stale`` counts.
+
+    Items are flattened and the lookback applied before any shuffle, so stale
+    items are never shuffled; the rows of the earliest landing are then kept by
+    joining with the per-page landing keys on the page key, which is the only
+    shuffle of the items and also clusters them by page for the checks.
+    """
+    pages = pages.where(no_null(PAGE_KEY))
+    landings = page_landings(pages)
+    exploded = pages.select(*PAGE_KEY, _landing_order().alias("_landing"),
+                            F.posexplode("items").alias("pos", "item"))
+    flat = with_lookback(_flatten(exploded, ["_landing"]), hours).where("kept").drop("kept")
+    first = flat.join(landings.select(*PAGE_KEY, "_first"), PAGE_KEY).where(F.col("_landing") == F.col("_first"))
+    once = Window.partitionBy(*PAGE_KEY, "pos").orderBy("_landing")
+    kept = first.withColumn("_nth", F.row_number().over(once)).where(F.col("_nth") == 1) \
+        .drop("_nth", "_landing", "_first")
+    per_page = kept.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("kept"))
+    counts = landings.join(per_page, PAGE_KEY, "left").select(
+        *PAGE_KEY, "items", F.coalesce(F.col("kept"), F.lit(0)).cast("long").alias("kept"))
+    return kept, counts.withColumn("stale", F.col("items") - F.col("kept"))
 
 
 def with_lookback(items: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
