@@ -70,11 +70,9 @@ def jaccard_pairs(sets: DataFrame, set_col: str, elem_col: str, threshold: float
     """
     sizes = sets.groupBy(set_col).agg(F.count(F.lit(1)).alias("size"))
     freq = sets.groupBy(elem_col).agg(F.count(F.lit(1)).alias("freq"))
-    ranked = sets.join(freq, elem_col).join(sizes, set_col)
-    order = Window.partitionBy(set_col).orderBy("freq", F.xxhash64(elem_col), elem_col)
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefixes = ranked.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= prefix_len) \
-        .select(elem_col, set_col, "size")
+    ranked = sets.join(freq, elem_col).join(sizes, set_col) \
+        .withColumn("_h", F.xxhash64(elem_col)).withColumn("_hb", F.pmod(F.col("_h"), F.lit(RANK_BUCKETS)))
+    prefixes = _prefix_elements(ranked, set_col, elem_col, threshold).select(elem_col, set_col, "size")
     left = prefixes.select(elem_col, F.col(set_col).alias("a"), F.col("size").alias("size_a"))
     right = prefixes.select(elem_col, F.col(set_col).alias("b"), F.col("size").alias("size_b"))
     candidates = left.join(right, elem_col).where(F.col("a") < F.col("b")) \
@@ -88,6 +86,28 @@ def jaccard_pairs(sets: DataFrame, set_col: str, elem_col: str, threshold: float
     return shared.select("a", "b", "shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
+RANK_BUCKETS = 1024
+
+
+def _prefix_elements(ranked: DataFrame, set_col: str, elem_col: str, threshold: float) -> DataFrame:
+    """Elements in their set's prefix under the global order ``(freq, hash bucket, hash, element)``.
+
+    The rank inside a set is found in two levels so that no set, however large,
+    is sorted in one task: a histogram of each set over (freq, hash bucket)
+    gives how many elements precede each bucket, and the exact rank is computed
+    only inside the buckets that start before the prefix ends, each holding
+    about 1/1024 of the set's elements of one frequency.
+    """
+    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
+    hist = ranked.groupBy(set_col, "size", "freq", "_hb").agg(F.count(F.lit(1)).alias("_c"))
+    before = F.coalesce(F.sum("_c").over(Window.partitionBy(set_col).orderBy("freq", "_hb")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    buckets = hist.withColumn("_before", before).where(F.col("_before") < prefix_len)
+    candidates = ranked.join(buckets.select(set_col, "freq", "_hb", "_before"), [set_col, "freq", "_hb"])
+    within = F.row_number().over(Window.partitionBy(set_col, "freq", "_hb").orderBy("_h", elem_col))
+    return candidates.withColumn("_within", within).where(F.col("_before") + F.col("_within") <= prefix_len)
+
+
 def artist_overlap(plays: DataFrame, min_listeners: int = 5, min_jaccard: float = 0.3) -> DataFrame:
     """Artist pairs whose listener sets have Jaccard similarity >= ``min_jaccard``."""
     audience = plays.where(F.col("artist_id").isNotNull() & F.col("listener_id").isNotNull()) \
