@@ -6,7 +6,7 @@ fresh folder under the session's shared checkpoint folder, load into that copy
 and return what they read back.
 
 Where a job's result can be stated in plain SQL, the SQL sits beside it as
-``<job>.sql`` in this folder; :func:`reference_sql` returns it. It runs on
+``<job>.sql`` in this folder; :func:`statement_sql` returns it. It runs on
 DuckDB over the same tables registered as views under their names, and the
 tests compare the two.
 """
@@ -16,10 +16,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The plain-SQL statement of a job's result, if one exists."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

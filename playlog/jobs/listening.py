@@ -44,6 +44,10 @@ def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ls.listening_sessions(_plays(spark, tables_dir))
 
 
+def session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ls.session_length_quantiles(_plays(spark, tables_dir))
+
+
 def listening_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ls.listening_streaks(_plays(spark, tables_dir))
 

@@ -130,6 +130,27 @@ def listening_sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     )
 
 
+def session_length_quantiles(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
+                             accuracy: int = 10_000) -> DataFrame:
+    """Per month of the session start: sessions, and approximate median and 90th percentile of session
+    length in minutes and of plays per session.
+
+    ``percentile_approx`` keeps a bounded sketch per month (rank error at most
+    ``1/accuracy``), so months with millions of sessions cost no more memory.
+    """
+    sessions = listening_sessions(plays, gap_minutes).select(
+        F.trunc(F.to_date("session_start"), "month").alias("month"),
+        (F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")) / F.lit(60.0)).alias("minutes"),
+        F.col("plays").cast("double").alias("plays"))
+    q = [0.5, 0.9]
+    per = sessions.groupBy("month").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile_approx("minutes", q, accuracy).alias("m"),
+        F.percentile_approx("plays", q, accuracy).alias("p"))
+    return per.select("month", "sessions", F.col("m")[0].alias("p50_minutes"), F.col("m")[1].alias("p90_minutes"),
+                      F.col("p")[0].alias("p50_plays"), F.col("p")[1].alias("p90_plays"))
+
+
 def listening_streaks(plays: DataFrame) -> DataFrame:
     """Each listener's longest run of consecutive active days (earliest among equals) and active days.
 

@@ -68,3 +68,19 @@ def test_recommendations_are_unplayed_and_ranked(spark, sf001):
     played = read_table(spark, sf001, "plays").select("listener_id", "track_id").distinct()
     assert recs.join(played, ["listener_id", "track_id"]).count() == 0
     assert recs.groupBy("listener_id").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+
+
+def test_session_length_quantiles_rank_error(spark, sf001):
+    from playlog.jobs import listening as jobs
+    sessions = listening.listening_sessions(read_table(spark, sf001, "plays")).select(
+        F.trunc(F.to_date("session_start"), "month").alias("month"),
+        (F.timestamp_diff("SECOND", "session_start", "session_end") / 60.0).alias("minutes"),
+        F.col("plays").cast("double").alias("plays")).toPandas()
+    for r in jobs.session_length_quantiles(spark, sf001).collect():
+        part = sessions[sessions.month == r.month]
+        assert r.sessions == len(part)
+        for column, q, v in (("minutes", 0.5, r.p50_minutes), ("minutes", 0.9, r.p90_minutes),
+                             ("plays", 0.5, r.p50_plays), ("plays", 0.9, r.p90_plays)):
+            values = np.sort(part[column].to_numpy())
+            lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
+            assert lo - 0.01 * len(values) - 1 <= q * len(values) <= hi + 0.01 * len(values) + 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playlog.jobs import audit, insights, listening, load, reference_sql, reference_sql_names
+from playlog.jobs import audit, insights, listening, load, statement_sql, statement_names
 
 from compare import assert_same
 
@@ -18,6 +18,6 @@ def _job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, sf001, name):
-    assert_same(_job(name)(spark, sf001), sf001, reference_sql(name))
+@pytest.mark.parametrize("name", statement_names())
+def test_job_matches_its_sql_statement(spark, sf001, name):
+    assert_same(_job(name)(spark, sf001), sf001, statement_sql(name))
