@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,32 +61,32 @@ def _batch_date_range(plays: DataFrame) -> tuple | None:
 
 
 def append_new_rows(star, albums: DataFrame, artists: DataFrame, plays: DataFrame,
-                    options: LoadOptions, date_range: tuple | None = None, keep_rows: bool = True) -> dict:
+                    options: LoadOptions, date_range: tuple | None = None,
+                    keep_rows: tuple[str, ...] = ()) -> dict:
     """Anti-join deduplicated rows with the stored keys and append them, dimensions first.
 
     ``star`` is any table store with ``read`` and ``append`` (Parquet or JDBC).
-    With ``keep_rows`` the appended rows are returned per table, checkpointed so
-    they stay valid after the write; otherwise only their counts are returned,
-    observed during the write itself.
+    For the tables named in ``keep_rows`` the appended rows are returned,
+    checkpointed before the write so they stay valid after it (the anti-join
+    finds nothing new once the rows are stored); for the others only the count
+    is returned, observed during the write itself.
     """
     appended: dict = {}
+    observed: dict = {}
     for table, rows in (("albums", albums), ("artists", artists), ("plays", plays)):
         stored = star.read(table)
         if table == "plays":
-            rows = plays
             stored = scan_loaded_keys(stored, STAR_KEYS["plays"],
                                       date_range if date_range is not None else _batch_date_range(plays))
         new = dedup.new_rows(rows, stored, STAR_KEYS[table])
-        if keep_rows:
+        if table in keep_rows:
             new = _materialize(new)
             appended[table] = new
         else:
-            seen = Observation(f"appended_{table}")
-            new = new.observe(seen, F.count(F.lit(1)).alias("rows"))
-            appended[table] = seen
+            observed[table] = Observation(f"appended_{table}")
+            new = new.observe(observed[table], F.count(F.lit(1)).alias("rows"))
         star.append(table, stamp_inserted_at(new, options.stamp()) if table == "plays" else new)
-    if not keep_rows:
-        appended = {t: int(o.get["rows"]) for t, o in appended.items()}
+    appended.update({t: int(o.get["rows"]) for t, o in observed.items()})
     return appended
 
 
@@ -109,7 +110,7 @@ def run_batch(spark: SparkSession, pages: DataFrame, star: StarTables,
         elif pages_row.violations == pages_row._pages:
             status, counts = "empty", {}
         else:
-            counts = append_new_rows(star, batch.albums, batch.artists, batch.plays, options, keep_rows=False)
+            counts = append_new_rows(star, batch.albums, batch.artists, batch.plays, options)
             status = "loaded"
     finally:
         batch.unpersist()
@@ -146,17 +147,22 @@ def load_pages_judged(star: StarTables, batch: PageBatch, options: LoadOptions,
     earliest poll only.
     """
     star.create_if_absent()
-    verdicts = _materialize(page_verdicts(batch))
-    if quarantine_path:
-        verdicts.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
-    accepted_items = batch.kept.join(verdicts.where("accepted").select(*PAGE_KEY), PAGE_KEY, "left_semi")
-    accepted = PageBatch.from_kept(accepted_items, batch)
-    appended = append_new_rows(star, accepted.albums, accepted.artists, accepted.plays, options)
-    per_page = appended["plays"].groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("new_plays"))
-    return verdicts.join(per_page, PAGE_KEY, "left").select(
-        *PAGE_KEY, "accepted", "kept_items",
-        F.coalesce(F.col("new_plays"), F.lit(0)).cast("long").alias("new_plays"), "reasons",
-    )
+    verdicts = page_verdicts(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            verdicts.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
+        accepted_items = batch.kept.join(verdicts.where("accepted").select(*PAGE_KEY), PAGE_KEY, "left_semi")
+        accepted = PageBatch.from_kept(accepted_items, batch)
+        appended = append_new_rows(star, accepted.albums, accepted.artists, accepted.plays, options,
+                                   keep_rows=("plays",))
+        per_page = appended["plays"].groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("new_plays"))
+        report = verdicts.join(per_page, PAGE_KEY, "left").select(
+            *PAGE_KEY, "accepted", "kept_items",
+            F.coalesce(F.col("new_plays"), F.lit(0)).cast("long").alias("new_plays"), "reasons",
+        )
+        return _materialize(report)
+    finally:
+        verdicts.unpersist()
 
 
 def load_valid_pages(spark: SparkSession, pages: DataFrame, star: StarTables, options: LoadOptions | None = None,
@@ -165,7 +171,7 @@ def load_valid_pages(spark: SparkSession, pages: DataFrame, star: StarTables, op
     options = options or LoadOptions()
     batch = PageBatch(pages, options.hours, options.artist_name_from, options.page_cap).persist()
     try:
-        return _materialize(load_pages_judged(star, batch, options, quarantine_path))
+        return load_pages_judged(star, batch, options, quarantine_path)
     finally:
         batch.unpersist()
 
@@ -210,7 +216,6 @@ def ingest_page_lines(spark: SparkSession, lines: DataFrame, star: StarTables, q
     batch = PageBatch(pages, options.hours, options.artist_name_from, options.page_cap).persist()
     try:
         per_page = load_pages_judged(star, batch, options, f"{quarantine_dir}/rejected_pages")
-        per_page = _materialize(per_page)
     finally:
         batch.unpersist()
     status = (F.when(~F.col("parsed"), F.lit("corrupt"))
