@@ -1,9 +1,10 @@
 """Overlap, co-occurrence and frequency reports over stored plays.
 
 Pairwise questions ("which artists share audiences", "which listeners are
-alike") are answered with a prefix-filtered set-similarity join: for a Jaccard
-threshold ``t`` two sets can only reach ``t`` if they share one of the first
-``|x| - ceil(t * |x|) + 1`` elements of each set in a global order that puts
+alike", "which tracks are played together") are answered with prefix-filtered
+set-similarity joins: for a Jaccard threshold ``t`` two sets can only reach
+``t`` if they share one of the first ``|x| - ceil(t * |x|) + 1`` elements of
+each set (``|x| - k + 1`` for an overlap of ``k``) in a global order that puts
 rare elements first. Candidate pairs are generated only from those prefix
 elements, so very common elements (a viral track, a listener who plays
 everything) never fan out into all pairs, and every candidate is then verified
@@ -12,9 +13,7 @@ exactly. The answer is exact without comparing all pairs.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.operators.listening import month_of, sessionized
@@ -46,50 +45,74 @@ def heavy_hitter_tracks(plays: DataFrame, min_share: float = 0.01) -> DataFrame:
 def track_cooccurrence(plays: DataFrame, min_sessions: int = 5) -> DataFrame:
     """Pairs of tracks played in the same session in at least ``min_sessions`` sessions.
 
-    A pair can only reach the threshold if both tracks do, so sessions are first
-    reduced to their frequent tracks (the a-priori rule) before pairs are formed.
+    Each track is the set of sessions it was played in, and a pair qualifies
+    when the two sets share ``min_sessions`` elements: an exact overlap join
+    (see :func:`overlap_pairs`). No session is expanded into all pairs of its
+    tracks, so one very long session does not fan out quadratically.
     """
-    sessions = sessionized(plays).where(F.col("track_id").isNotNull()) \
-        .select("listener_id", "session_start", "track_id").distinct()
-    frequent = sessions.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions)
-    kept = sessions.join(frequent.select("track_id"), "track_id", "left_semi")
-    a = kept.select("listener_id", "session_start", F.col("track_id").alias("track_a"))
-    b = kept.select("listener_id", "session_start", F.col("track_id").alias("track_b"))
-    pairs = a.join(b, ["listener_id", "session_start"]).where(F.col("track_a") < F.col("track_b"))
-    return pairs.groupBy("track_a", "track_b").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_distinct("listener_id").alias("listeners"),
-    ).where(F.col("sessions") >= min_sessions)
-
+    sessions = sessionized(plays).where(F.col("track_id").isNotNull()).select(
+        "track_id", F.struct("listener_id", "session_start").alias("session")).distinct()
+    pairs = overlap_pairs(sessions, "track_id", "session", min_sessions,
+                          [F.count_distinct(F.col("session.listener_id")).alias("listeners")])
+    return pairs.select(F.col("a").alias("track_a"), F.col("b").alias("track_b"),
+                        F.col("shared").alias("sessions"), "listeners")
 
-def jaccard_pairs(sets: DataFrame, set_col: str, elem_col: str, threshold: float) -> DataFrame:
-    """Exact pairs ``(a, b)``, ``a < b``, of sets with Jaccard >= ``threshold``: ``a, b, shared, jaccard``.
 
-    ``sets`` holds one row per distinct (set, element). Prefix filtering (see the
-    module notes) generates candidates, a size filter prunes them, and the
-    shared counts are then computed exactly for the candidates only.
-    """
+def _ranked_sets(sets: DataFrame, set_col: str, elem_col: str) -> DataFrame:
     sizes = sets.groupBy(set_col).agg(F.count(F.lit(1)).alias("size"))
     freq = sets.groupBy(elem_col).agg(F.count(F.lit(1)).alias("freq"))
-    ranked = sets.join(freq, elem_col).join(sizes, set_col) \
+    return sets.join(freq, elem_col).join(sizes, set_col) \
         .withColumn("_h", F.xxhash64(elem_col)).withColumn("_hb", F.pmod(F.col("_h"), F.lit(RANK_BUCKETS)))
-    prefixes = _prefix_elements(ranked, set_col, elem_col, threshold).select(elem_col, set_col, "size")
+
+
+def _shared_counts(sets: DataFrame, set_col: str, elem_col: str, prefix_len: Column, pair_filter: Column,
+                   extra: list[Column] | None = None) -> DataFrame:
+    """Candidate pairs ``a < b`` from shared prefix elements, with their exact shared-element counts."""
+    ranked = _ranked_sets(sets, set_col, elem_col)
+    prefixes = _prefix_elements(ranked, set_col, elem_col, prefix_len).select(elem_col, set_col, "size")
     left = prefixes.select(elem_col, F.col(set_col).alias("a"), F.col("size").alias("size_a"))
     right = prefixes.select(elem_col, F.col(set_col).alias("b"), F.col("size").alias("size_b"))
-    candidates = left.join(right, elem_col).where(F.col("a") < F.col("b")) \
-        .where(F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b")) \
+    candidates = left.join(right, elem_col).where(F.col("a") < F.col("b")).where(pair_filter) \
         .select("a", "b", "size_a", "size_b").distinct()
     members_a = sets.select(F.col(set_col).alias("a"), elem_col)
     members_b = sets.select(F.col(set_col).alias("b"), elem_col)
-    shared = candidates.join(members_a, "a").join(members_b, ["b", elem_col]) \
-        .groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
+    return candidates.join(members_a, "a").join(members_b, ["b", elem_col]) \
+        .groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"), *(extra or []))
+
+
+def jaccard_pairs(sets: DataFrame, set_col: str, elem_col: str, threshold: float) -> DataFrame:
+    """Exact pairs ``(a, b)``, ``a < b``, of sets with Jaccard >= ``threshold``: ``a, b, shared, jaccard``.
+
+    ``sets`` holds one row per distinct (set, element). Two sets can reach the
+    threshold only if they share one of the first ``|x| - ceil(t * |x|) + 1``
+    elements of each (the prefix); a size filter prunes candidates further, and
+    shared counts are computed exactly for the candidates only.
+    """
+    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
+    size_ok = F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b")
+    shared = _shared_counts(sets, set_col, elem_col, prefix_len, size_ok)
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return shared.select("a", "b", "shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
+def overlap_pairs(sets: DataFrame, set_col: str, elem_col: str, min_shared: int,
+                  extra: list[Column] | None = None) -> DataFrame:
+    """Exact pairs ``(a, b)``, ``a < b``, of sets sharing at least ``min_shared`` elements.
+
+    Two sets sharing ``k`` elements must share one of the first ``|x| - k + 1``
+    elements of each, so only those prefixes generate candidates.
+    """
+    sizes_ok = sets.groupBy(set_col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
+    sets = sets.join(sizes_ok.select(set_col), set_col, "left_semi")
+    prefix_len = F.col("size") - F.lit(min_shared) + 1
+    shared = _shared_counts(sets, set_col, elem_col, prefix_len, F.lit(True), extra)
+    return shared.where(F.col("shared") >= min_shared).drop("size_a", "size_b")
+
+
 RANK_BUCKETS = 1024
 
 
-def _prefix_elements(ranked: DataFrame, set_col: str, elem_col: str, threshold: float) -> DataFrame:
+def _prefix_elements(ranked: DataFrame, set_col: str, elem_col: str, prefix_len: Column) -> DataFrame:
     """Elements in their set's prefix under the global order ``(freq, hash bucket, hash, element)``.
 
     The rank inside a set is found in two levels so that no set, however large,
@@ -98,7 +121,6 @@ def _prefix_elements(ranked: DataFrame, set_col: str, elem_col: str, threshold:
     only inside the buckets that start before the prefix ends, each holding
     about 1/1024 of the set's elements of one frequency.
     """
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
     hist = ranked.groupBy(set_col, "size", "freq", "_hb").agg(F.count(F.lit(1)).alias("_c"))
     before = F.coalesce(F.sum("_c").over(Window.partitionBy(set_col).orderBy("freq", "_hb")
                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -129,9 +151,3 @@ def similar_listeners(plays: DataFrame, top: int = 5, min_similarity: float = 0.
         Window.partitionBy("listener_id").orderBy(F.desc("jaccard"), "neighbour_id")).cast("int"))
     return ranked.where(F.col("rank") <= top).select(
         "listener_id", "neighbour_id", F.col("jaccard").alias("similarity"), "rank")
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    """Prefix length used by :func:`jaccard_pairs` for a set of ``size`` elements."""
-    return size - math.ceil(size * threshold) + 1
-

@@ -30,3 +30,18 @@ def test_jaccard_join_is_exact(spark, sets, threshold):
     df = spark.createDataFrame(rows, "s string, e int")
     got = {(r.a, r.b): (r.shared, round(r.jaccard, 12)) for r in jaccard_pairs(df, "s", "e", threshold).collect()}
     assert got == _brute(sets, threshold)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.sampled_from([f"t{i}" for i in range(10)]),
+                       st.sets(st.integers(0, 30), min_size=1, max_size=20), min_size=2, max_size=10),
+       st.integers(1, 6))
+def test_overlap_join_is_exact(spark, sets, k):
+    from playlog.operators.similarity import overlap_pairs
+    sets = dict(sets)
+    sets["everywhere"] = set(range(0, 31))  # made up: an element set holding every session
+    rows = [(name, e) for name, elems in sets.items() for e in elems]
+    df = spark.createDataFrame(rows, "s string, e int")
+    got = {(r.a, r.b): r.shared for r in overlap_pairs(df, "s", "e", k).collect()}
+    want = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= k}
+    assert got == want
