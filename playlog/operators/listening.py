@@ -21,8 +21,10 @@ PLAY_COLUMNS = ["track_name", "popularity", "track_id", "album_id", "artist_id",
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
     """One row per play key; ``day`` is the UTC-7 date of the play."""
-    rows = first_row_per_key(plays, ["listener_id", "timestamp_id"], ["date_time_inserted", "track_id"], PLAY_COLUMNS,
-                             combine=False)
+    # Rows tied on load time and track are ordered by every other column, so the pick is the same
+    # whenever a partition is recomputed.
+    order = ["date_time_inserted", "track_id", "track_name", "popularity", "album_id", "artist_id", "play_date"]
+    rows = first_row_per_key(plays, ["listener_id", "timestamp_id"], order, PLAY_COLUMNS, combine=False)
     return rows.withColumn("day", F.to_date("timestamp_id"))
 
 
