@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions import to_wall_clock, wall_clock_to_instant
 from playlog.operators.dedup import first_row_per_key
-from playlog.operators.sequence import running_count, segment_start, with_previous
+from playlog.operators.sequence import running_count, segment_start, sessionize, with_previous
 
 SESSION_GAP_MINUTES = 30
 PLAY_COLUMNS = ["track_name", "popularity", "track_id", "album_id", "artist_id", "date_time_inserted", "play_date"]
@@ -114,13 +114,7 @@ def hourly_profile(plays: DataFrame) -> DataFrame:
 
 def sessionized(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Distinct plays with ``session_start``: a play more than ``gap_minutes`` after the previous one starts a session."""
-    p = distinct_plays(plays)
-    p = with_previous(p, "listener_id", "day", ["timestamp_id"], ["timestamp_id"])
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_timestamp_id"), F.col("timestamp_id"))
-    starts = ~F.col("prev__exists") | (gap > F.lit(gap_minutes * 60 * 1_000_000))
-    p = p.withColumn("_is_start", starts)
-    return segment_start(p, "listener_id", "day", ["timestamp_id"], "_is_start", "timestamp_id", "session_start") \
-        .drop("_is_start", "prev_timestamp_id", "prev__exists")
+    return sessionize(distinct_plays(plays), "listener_id", "day", "timestamp_id", gap_minutes * 60 * 1_000_000)
 
 
 def listening_sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:

@@ -80,3 +80,36 @@ def running_count(df: DataFrame, key: str, day: str, order: Sequence[str], count
     before = per_day.select(key, day, F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_before"))
     return marked.withColumn("_in_day", F.sum("_n").over(in_day)).join(before, [key, day], "left") \
         .withColumn(out, F.col("_in_day") + F.col("_before")).drop("_n", "_in_day", "_before")
+
+
+def sessionize(df: DataFrame, key: str, day: str, ts: str, gap_micros: int,
+               out: str = "session_start") -> DataFrame:
+    """Add ``out``: the start of each row's session.
+
+    A session starts at a listener's first row and at every row more than
+    ``gap_micros`` after the listener's previous row; ``ts`` must be unique per
+    listener.
+
+    One pass: an in-day window finds starts after the first row of each day; one
+    row per (listener, day) carries the previous day's last play and the last
+    session start so far, which settle whether the day's first row starts a
+    session and which session an early row belongs to.
+    """
+    in_day = Window.partitionBy(key, day).orderBy(ts)
+    gap = F.timestamp_diff("MICROSECOND", F.lag(ts).over(in_day), F.col(ts))
+    marked = df.withColumn("_inner_start", F.when(gap > F.lit(gap_micros), F.col(ts)))
+    days = marked.groupBy(key, day).agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"),
+                                        F.max("_inner_start").alias("_inner_last"))
+    over_days = Window.partitionBy(key).orderBy(day)
+    prev_last = F.lag("_last_ts").over(over_days)
+    first_is_start = prev_last.isNull() | (
+        F.timestamp_diff("MICROSECOND", prev_last, F.col("_first_ts")) > F.lit(gap_micros))
+    days = days.withColumn("_first_start", F.when(first_is_start, F.col("_first_ts")))
+    day_last_start = F.coalesce(F.col("_inner_last"), F.col("_first_start"))
+    days = days.withColumn("_carried", F.last(day_last_start, ignorenulls=True).over(
+        over_days.rowsBetween(UNBOUNDED, -1)))
+    joined = marked.join(days.select(key, day, "_first_start", "_carried"), [key, day], "left")
+    start_here = F.coalesce(F.col("_inner_start"), F.when(F.col(ts) == F.col("_first_start"), F.col(ts)))
+    running = F.max(start_here).over(in_day.rowsBetween(UNBOUNDED, Window.currentRow))
+    return joined.withColumn(out, F.coalesce(running, F.col("_carried"))) \
+        .drop("_inner_start", "_first_start", "_carried")
