@@ -59,12 +59,14 @@ def _album_release(albums: DataFrame) -> DataFrame:
 def release_era_mix(plays: DataFrame, albums: DataFrame) -> DataFrame:
     """Per listener and release decade (null when unknown): plays and share of the listener's plays.
 
-    The album side has one row per album id; its size follows the catalog, not
-    the plays, and the planner broadcasts it only when statistics allow.
+    Plays are counted per (listener, album) before the join, so a viral album
+    is one row per listener rather than a tenth of all plays on one join key;
+    the album side has one row per album id.
     """
-    p = distinct_plays(plays).join(_album_release(albums), "album_id", "left")
+    per_album = distinct_plays(plays).groupBy("listener_id", "album_id").agg(F.count(F.lit(1)).alias("n"))
+    p = per_album.join(_album_release(albums), "album_id", "left")
     decade = (F.floor(F.year("release_date") / 10) * 10).cast("int")
-    per = p.groupBy("listener_id", decade.alias("decade")).agg(F.count(F.lit(1)).alias("plays"))
+    per = p.groupBy("listener_id", decade.alias("decade")).agg(F.sum("n").alias("plays"))
     total = F.sum("plays").over(Window.partitionBy("listener_id"))
     return per.withColumn("share", F.col("plays") / total)
 
