@@ -37,15 +37,16 @@ def dense_index(df: DataFrame, column: str, out: str, buckets: int = 64) -> Data
 
 def listener_taste_features(plays: DataFrame, albums: DataFrame, artist_dims: int = 64) -> DataFrame:
     """Per listener: ``features`` (shares of plays by release decade and by hashed artist) and summaries."""
-    p = distinct_plays(plays)
+    p = distinct_plays(plays).groupBy("listener_id", "album_id", "artist_id").agg(F.count(F.lit(1)).alias("n"))
     release = albums.groupBy("album_id").agg(F.min("release_date").alias("release_date"))
     p = p.join(release, "album_id", "left")
     year = F.year("release_date")
     decade_slot = F.when(year.isNull(), F.lit(DECADE_SLOTS - 1)).otherwise(
         F.least(F.greatest(F.floor((year - FIRST_DECADE) / 10), F.lit(0)), F.lit(DECADE_SLOTS - 2)))
     artist_slot = F.lit(DECADE_SLOTS) + F.pmod(F.xxhash64("artist_id"), F.lit(artist_dims))
-    slots = p.select("listener_id", F.explode(F.array(decade_slot.cast("int"), artist_slot.cast("int"))).alias("slot"))
-    counts = slots.groupBy("listener_id", "slot").agg(F.count(F.lit(1)).alias("n"))
+    slots = p.select("listener_id", "n",
+                     F.explode(F.array(decade_slot.cast("int"), artist_slot.cast("int"))).alias("slot"))
+    counts = slots.groupBy("listener_id", "slot").agg(F.sum("n").alias("n"))
     dims = DECADE_SLOTS + artist_dims
     per = counts.groupBy("listener_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("m"),
