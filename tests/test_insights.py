@@ -84,3 +84,20 @@ def test_session_length_quantiles_rank_error(spark, sf001):
             values = np.sort(part[column].to_numpy())
             lo, hi = np.searchsorted(values, v, "left"), np.searchsorted(values, v, "right")
             assert lo - 0.01 * len(values) - 1 <= q * len(values) <= hi + 0.01 * len(values) + 1
+
+
+def test_recommendations_find_held_out_tracks(spark, sf001):
+    from pyspark.sql import Window
+    from playlog.operators.models import next_track_model
+    plays = read_table(spark, sf001, "plays")
+    first = plays.groupBy("listener_id", "track_id").agg(F.min("timestamp_id").alias("t"))
+    later = first.withColumn("q", F.percent_rank().over(Window.partitionBy("listener_id").orderBy("t")))
+    held = later.where("q > 0.8").select("listener_id", "track_id")
+    train = plays.join(held, ["listener_id", "track_id"], "left_anti")
+    recs = next_track_model(train)
+    hit_rate = recs.join(held, ["listener_id", "track_id"]).count() / max(recs.count(), 1)
+    catalog = train.select("track_id").distinct().count()
+    seen = train.select("listener_id", "track_id").distinct().groupBy("listener_id").count()
+    chance = held.groupBy("listener_id").count().withColumnRenamed("count", "h").join(seen, "listener_id") \
+        .select(F.avg(F.col("h") / (F.lit(catalog) - F.col("count")))).first()[0]
+    assert hit_rate > 3 * chance
