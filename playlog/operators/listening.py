@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions import to_wall_clock, wall_clock_to_instant
 from playlog.operators.dedup import first_row_per_key
-from playlog.operators.sequence import running_count, segment_start, sessionize, with_previous
+from playlog.operators.sequence import running_count, runs, sessionize
 
 SESSION_GAP_MINUTES = 30
 PLAY_COLUMNS = ["track_name", "popularity", "track_id", "album_id", "artist_id", "date_time_inserted", "play_date"]
@@ -182,12 +182,8 @@ def artist_discoveries(plays: DataFrame) -> DataFrame:
 
 def repeat_listens(plays: DataFrame, min_length: int = 2) -> DataFrame:
     """Runs of consecutive plays of the same track by one listener (length >= ``min_length``)."""
-    p = with_previous(distinct_plays(plays), "listener_id", "day", ["timestamp_id"], ["track_id"])
-    same = F.col("prev__exists") & F.coalesce(F.col("prev_track_id") == F.col("track_id"), F.lit(False)) \
-        | (F.col("prev__exists") & F.col("prev_track_id").isNull() & F.col("track_id").isNull())
-    p = p.withColumn("_is_start", ~same)
-    runs = segment_start(p, "listener_id", "day", ["timestamp_id"], "_is_start", "timestamp_id", "run_start")
-    out = runs.groupBy("listener_id", "run_start").agg(
+    marked = runs(distinct_plays(plays), "listener_id", "day", "timestamp_id", "track_id")
+    out = marked.groupBy("listener_id", "run_start").agg(
         F.first("track_id").alias("track_id"),
         F.max("timestamp_id").alias("run_end"),
         F.count(F.lit(1)).alias("run_length"),

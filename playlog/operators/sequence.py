@@ -15,7 +15,7 @@ time order agree.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,28 +82,35 @@ def running_count(df: DataFrame, key: str, day: str, order: Sequence[str], count
         .withColumn(out, F.col("_in_day") + F.col("_before")).drop("_n", "_in_day", "_before")
 
 
-def sessionize(df: DataFrame, key: str, day: str, ts: str, gap_micros: int,
-               out: str = "session_start") -> DataFrame:
-    """Add ``out``: the start of each row's session.
-
-    A session starts at a listener's first row and at every row more than
-    ``gap_micros`` after the listener's previous row; ``ts`` must be unique per
-    listener.
+def mark_segments(df: DataFrame, key: str, day: str, ts: str, carry: Sequence[str],
+                  breaks: Callable[[dict[str, Column], dict[str, Column]], Column], out: str) -> DataFrame:
+    """Add ``out``: the ``ts`` of the first row of each row's segment, in one pass.
 
-    One pass: an in-day window finds starts after the first row of each day; one
-    row per (listener, day) carries the previous day's last play and the last
-    session start so far, which settle whether the day's first row starts a
-    session and which session an early row belongs to.
+    A segment starts at a listener's first row and at every row where
+    ``breaks(previous, current)`` holds; both arguments map the ``carry`` columns
+    to the previous row's and the current row's values. ``ts`` must be unique
+    per listener. An in-day window finds the starts after the first row of each
+    day; one row per (listener, day) carries the previous day's last values and
+    the last start so far, which settle whether the day's first row starts a
+    segment and which segment its early rows belong to.
     """
+    carry = list(carry)
     in_day = Window.partitionBy(key, day).orderBy(ts)
-    gap = F.timestamp_diff("MICROSECOND", F.lag(ts).over(in_day), F.col(ts))
-    marked = df.withColumn("_inner_start", F.when(gap > F.lit(gap_micros), F.col(ts)))
-    days = marked.groupBy(key, day).agg(F.min(ts).alias("_first_ts"), F.max(ts).alias("_last_ts"),
-                                        F.max("_inner_start").alias("_inner_last"))
+    has_prev = F.lag(ts).over(in_day).isNotNull()
+    previous = {c: F.lag(c).over(in_day) for c in carry}
+    current = {c: F.col(c) for c in carry}
+    inner = has_prev & F.coalesce(breaks(previous, current), F.lit(False))
+    marked = df.withColumn("_inner_start", F.when(inner, F.col(ts)))
+    days = marked.groupBy(key, day).agg(
+        F.min(ts).alias("_first_ts"),
+        *[F.min_by(c, ts).alias(f"_first_{c}") for c in carry],
+        *[F.max_by(c, ts).alias(f"_last_{c}") for c in carry],
+        F.max("_inner_start").alias("_inner_last"))
     over_days = Window.partitionBy(key).orderBy(day)
-    prev_last = F.lag("_last_ts").over(over_days)
-    first_is_start = prev_last.isNull() | (
-        F.timestamp_diff("MICROSECOND", prev_last, F.col("_first_ts")) > F.lit(gap_micros))
+    day_before = {c: F.lag(f"_last_{c}").over(over_days) for c in carry}
+    day_first = {c: F.col(f"_first_{c}") for c in carry}
+    first_is_start = F.lag("_first_ts").over(over_days).isNull() \
+        | F.coalesce(breaks(day_before, day_first), F.lit(False))
     days = days.withColumn("_first_start", F.when(first_is_start, F.col("_first_ts")))
     day_last_start = F.coalesce(F.col("_inner_last"), F.col("_first_start"))
     days = days.withColumn("_carried", F.last(day_last_start, ignorenulls=True).over(
@@ -113,3 +120,18 @@ def sessionize(df: DataFrame, key: str, day: str, ts: str, gap_micros: int,
     running = F.max(start_here).over(in_day.rowsBetween(UNBOUNDED, Window.currentRow))
     return joined.withColumn(out, F.coalesce(running, F.col("_carried"))) \
         .drop("_inner_start", "_first_start", "_carried")
+
+
+def sessionize(df: DataFrame, key: str, day: str, ts: str, gap_micros: int,
+               out: str = "session_start") -> DataFrame:
+    """Add ``out``: the start of each row's session; more than ``gap_micros`` since the previous row starts one."""
+    def breaks(previous: dict[str, Column], current: dict[str, Column]) -> Column:
+        return F.timestamp_diff("MICROSECOND", previous[ts], current[ts]) > F.lit(gap_micros)
+    return mark_segments(df, key, day, ts, [ts], breaks, out)
+
+
+def runs(df: DataFrame, key: str, day: str, ts: str, value: str, out: str = "run_start") -> DataFrame:
+    """Add ``out``: the start of each row's run of consecutive rows with the same ``value`` (nulls equal)."""
+    def breaks(previous: dict[str, Column], current: dict[str, Column]) -> Column:
+        return ~previous[value].eqNullSafe(current[value])
+    return mark_segments(df, key, day, ts, [value], breaks, out)
