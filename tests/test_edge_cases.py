@@ -194,3 +194,16 @@ def test_backfill_equals_loading_polls_one_by_one(spark):
         load_valid_pages(spark, pages_df(spark, [p]), one_by_one, LOAD)
     stepwise = one_by_one.read("plays").drop("date_time_inserted")
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in stepwise.collect())
+
+
+def test_a_page_landed_many_times_loads_once(spark):
+    landings = [page(1, GOLDEN_POLL, golden_items(), landed_at="2024-07-02T03:00:05Z") for _ in range(150)]
+    landings += [page(1, GOLDEN_POLL, golden_items(), landed_at=f"2024-07-0{d}T04:00:00Z") for d in (2, 3, 4)]
+    many = PageBatch(pages_df(spark, landings))
+    once = PageBatch(pages_df(spark, [page(1, GOLDEN_POLL, golden_items())]))
+    for frame in ("plays", "albums", "artists"):
+        assert sorted(tuple(r) for r in getattr(many, frame).collect()) == \
+            sorted(tuple(r) for r in getattr(once, frame).collect())
+    counts = many.page_counts.collect()
+    assert [(r["items"], r["kept"], r["stale"]) for r in counts] == [(4, 3, 1)]
+    assert _report(many)[("plays", "unique_key")] == 0
