@@ -74,9 +74,14 @@ def _shared_counts(sets: DataFrame, set_col: str, elem_col: str, prefix_len: Col
     right = prefixes.select(elem_col, F.col(set_col).alias("b"), F.col("size").alias("size_b"))
     candidates = left.join(right, elem_col).where(F.col("a") < F.col("b")).where(pair_filter) \
         .select("a", "b", "size_a", "size_b").distinct()
-    members_a = sets.select(F.col(set_col).alias("a"), elem_col)
-    members_b = sets.select(F.col(set_col).alias("b"), elem_col)
-    return candidates.join(members_a, "a").join(members_b, ["b", elem_col]) \
+    # Walk the smaller set of each pair and look its elements up in the larger one, so a pair with a
+    # huge set costs the size of the small one.
+    smaller_first = F.col("size_a") <= F.col("size_b")
+    candidates = candidates.withColumn("_small", F.when(smaller_first, F.col("a")).otherwise(F.col("b"))) \
+        .withColumn("_large", F.when(smaller_first, F.col("b")).otherwise(F.col("a")))
+    members_small = sets.select(F.col(set_col).alias("_small"), elem_col)
+    members_large = sets.select(F.col(set_col).alias("_large"), elem_col)
+    return candidates.join(members_small, "_small").join(members_large, ["_large", elem_col]) \
         .groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"), *(extra or []))
 
 
