@@ -10,7 +10,7 @@ from playlog.functions import parse_instant, to_wall_clock, wall_clock_text
 from playlog.operators import dedup, items as it, quality
 from playlog.operators.batch import PageBatch, with_item_faults
 from playlog.plans import batch as plans
-from playlog.schemas import ALBUMS, ITEM_KEY, PAGE_KEY, STAR_KEYS
+from playlog.schemas import ALBUMS, ITEM_KEY, STAR_KEYS
 from playlog.session import new_work_dir
 from playlog.sources.pages import page_row_summary, parse_page_lines as parse_lines_summary
 from playlog.sources.star import StarTables, conform_to_target as conform, scan_loaded_keys as scan_keys, \

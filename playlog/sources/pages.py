@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions import parse_instant
-from playlog.schemas import CORRUPT_COLUMN, PAGE, PAGE_JSON, PAGE_KEY
+from playlog.schemas import CORRUPT_COLUMN, PAGE, PAGE_JSON
 
 
 def read_play_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -62,17 +62,3 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "parsed", "listener_id", "polled_at",
         F.when(F.col("items").isNotNull(), F.size("items")).cast("int").alias("item_count"),
     )
-
-
-def lines_to_pages(parsed_lines: DataFrame) -> DataFrame:
-    """Parsed lines to page rows shaped like the Parquet page table.
-
-    A line is its page's landing; ``landed_at`` is unknown for raw text and left
-    null. Pages keep their source line so copies can be traced back.
-    """
-    return parsed_lines.where("parsed").select(*PAGE_KEY, "items", F.lit(None).cast("timestamp").alias("landed_at"))
-
-
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Append rows set aside by a load to a quarantine folder (Parquet)."""
-    df.write.mode("append").parquet(path)
