@@ -88,11 +88,15 @@ def incremental_load_batch(star: StarTables, options: LoadOptions,
 
 def start_incremental_load(spark: SparkSession, landing: str, star: StarTables, checkpoint: str,
                            options: LoadOptions | None = None, quarantine_path: str | None = None,
-                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Load pages as they land into the star tables; safe to stop, restart and replay."""
+                           available_now: bool = True, max_files_per_trigger: int | None = None,
+                           fmt: str = "parquet") -> StreamingQuery:
+    """Load pages as they land into the star tables; safe to stop, restart and replay.
+
+    ``fmt`` is the landing files' format (``parquet`` or ``json`` lines).
+    """
     options = options or LoadOptions()
     star.create_if_absent()
-    stream = read_page_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    stream = read_page_stream(spark, landing, fmt, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(incremental_load_batch(star, options, quarantine_path)) \
         .option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
