@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import first_element, lookback_cutoff, parse_instant, parse_release_date, to_wall_clock
-from playlog.operators.dedup import first_row_per_key, no_null
+from playlog.operators.dedup import no_null
 from playlog.schemas import ITEM_KEY, PAGE, PAGE_KEY
 
 LOOKBACK_HOURS = 24
@@ -103,10 +103,11 @@ def kept_items_of_pages(pages: DataFrame, hours: int = LOOKBACK_HOURS) -> tuple[
                             F.posexplode("items").alias("pos", "item"))
     flat = with_lookback(_flatten(exploded, ["_landing"]), hours).where("kept").drop("kept")
     first = flat.join(landings.select(*PAGE_KEY, "_first"), PAGE_KEY).where(F.col("_landing") == F.col("_first"))
-    # Exact copies of the earliest landing are identical; an aggregate (not a window) drops them, so even a
-    # page landed a million times collapses map-side before its rows meet in one task.
-    columns = [c for c in first.columns if c not in (*PAGE_KEY, "pos", "_landing", "_first")]
-    kept = first_row_per_key(first, [*PAGE_KEY, "pos"], ["_landing"], columns)
+    # Rows of one page with one landing time are exact copies, so whole-row distinct drops them: a hash
+    # aggregate with a map-side step, so even a page landed a million times collapses before its rows
+    # meet in one task (adaptive execution splits the skewed join; the partial step runs before the
+    # next exchange).
+    kept = first.drop("_first").distinct().drop("_landing")
     per_page = kept.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("kept"))
     counts = landings.join(per_page, PAGE_KEY, "left").select(
         *PAGE_KEY, "items", F.coalesce(F.col("kept"), F.lit(0)).cast("long").alias("kept"))
