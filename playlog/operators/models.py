@@ -79,9 +79,10 @@ def next_track_model(plays: DataFrame, top: int = 10, rank: int = 16, iterations
     """Recommend unplayed tracks: ``listener_id, track_id, score, rank``.
 
     Factors come from implicit-feedback ALS on play counts. Candidates for a
-    listener are the tracks their most similar listeners played and they did
-    not, so scoring is a join over neighbours rather than every listener against
-    every track; each candidate is scored by the dot product of the factors.
+    listener are the unplayed tracks of their most similar listeners and of the
+    artists they already play, so scoring is a join rather than every listener
+    against every track; each candidate is scored by the dot product of the
+    factors.
     """
     counts = plays.where(F.col("listener_id").isNotNull() & F.col("track_id").isNotNull()) \
         .groupBy("listener_id", "track_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
@@ -95,9 +96,17 @@ def next_track_model(plays: DataFrame, top: int = 10, rank: int = 16, iterations
     item_f = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("if_"))
     near = neighbours if neighbours is not None else similar_listeners(plays)
     played = counts.select("listener_id", "track_id")
-    candidates = near.select("listener_id", "neighbour_id").join(
-        played.withColumnRenamed("listener_id", "neighbour_id"), "neighbour_id") \
-        .select("listener_id", "track_id").distinct().join(played, ["listener_id", "track_id"], "left_anti")
+    from_neighbours = near.select("listener_id", "neighbour_id").join(
+        played.withColumnRenamed("listener_id", "neighbour_id"), "neighbour_id").select("listener_id", "track_id")
+    # Other tracks of the artists a listener plays, so listeners without a similar listener get candidates
+    # too; (listener, artist) and (artist, track) are distinct pairs, so this is a keyed join.
+    artist_tracks = plays.where(F.col("artist_id").isNotNull() & F.col("track_id").isNotNull()) \
+        .select("artist_id", "track_id").distinct()
+    listener_artists = plays.where(F.col("artist_id").isNotNull() & F.col("listener_id").isNotNull()) \
+        .select("listener_id", "artist_id").distinct()
+    from_artists = listener_artists.join(artist_tracks, "artist_id").select("listener_id", "track_id")
+    candidates = from_neighbours.unionByName(from_artists).distinct() \
+        .join(played, ["listener_id", "track_id"], "left_anti")
     scored = candidates.join(users, "listener_id").join(items, "track_id") \
         .join(user_f, "user").join(item_f, "item") \
         .withColumn("score", F.aggregate(F.zip_with("uf", "if_", lambda a, b: a * b), F.lit(0.0),

@@ -68,6 +68,8 @@ def test_recommendations_are_unplayed_and_ranked(spark, sf001):
     played = read_table(spark, sf001, "plays").select("listener_id", "track_id").distinct()
     assert recs.join(played, ["listener_id", "track_id"]).count() == 0
     assert recs.groupBy("listener_id").agg(F.max("rank").alias("m")).where("m > 10").count() == 0
+    listeners = played.select("listener_id").distinct().count()
+    assert recs.select("listener_id").distinct().count() == listeners
 
 
 def test_session_length_quantiles_rank_error(spark, sf001):
