@@ -33,11 +33,16 @@ def month_of(date_col: str) -> F.Column:
 
 
 def daily_listening(plays: DataFrame) -> DataFrame:
-    """Per listener and local day: plays, distinct tracks and artists, first and last play."""
+    """Per listener and local day: plays, distinct tracks and artists, first and last play.
+
+    A listener-day is bounded by a day of listening, so its distinct tracks and
+    artists are counted from per-group sets in one aggregate (with a map-side
+    step) rather than by expanding every row once per distinct column.
+    """
     return distinct_plays(plays).groupBy("listener_id", "play_date").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.count_distinct("track_id").alias("distinct_tracks"),
-        F.count_distinct("artist_id").alias("distinct_artists"),
+        F.size(F.collect_set("track_id")).cast("long").alias("distinct_tracks"),
+        F.size(F.collect_set("artist_id")).cast("long").alias("distinct_artists"),
         F.min("timestamp_id").alias("first_play"),
         F.max("timestamp_id").alias("last_play"),
     )
