@@ -81,7 +81,7 @@ def album_completion(plays: DataFrame, albums: DataFrame) -> DataFrame:
     counts = albums.groupBy("album_id").agg(F.max("track_count").cast("int").alias("track_count")) \
         .where(F.col("track_count") > 0)
     played = plays.where(F.col("album_id").isNotNull()).groupBy("listener_id", "album_id") \
-        .agg(F.count_distinct("track_id").alias("tracks_played"))
+        .agg(F.size(F.collect_set("track_id")).cast("long").alias("tracks_played"))  # bounded by the album
     return played.join(counts, "album_id").select(
         "listener_id", "album_id", "tracks_played", "track_count",
         (F.col("tracks_played") / F.col("track_count")).alias("completion"),
@@ -181,7 +181,7 @@ def artist_discoveries(plays: DataFrame) -> DataFrame:
         F.min("timestamp_id").alias("first_played"),
         F.min_by("track_id", "timestamp_id").alias("first_track_id"),
         F.count(F.lit(1)).alias("plays"),
-        F.count_distinct("play_date").alias("days"),
+        F.size(F.collect_set("play_date")).cast("long").alias("days"),  # bounded by the calendar
     )
 
 
