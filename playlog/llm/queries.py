@@ -10,15 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.decontamination import benchmark_overlaps
+from playlog.llm.html_text import extract_main_text
+from playlog.llm.language import fit_languages, identify_languages
 from playlog.llm.mixing import mix_sources
 from playlog.llm.near_dedup import near_duplicates
 from playlog.llm.sharding import number_slots, rendezvous_shard
 from playlog.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from playlog.llm.url_filter import Rule, judge_urls
 from playlog.tables import table_path
 
 SHARDS = 16
 # Texts of at least so many characters form the long-form domain.
 LONG_FORM_CHARS = 4_000
+URL_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
+             Rule("allow", "org", "/fr/"))
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +80,22 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be used, by their URLs alone?"""
+    return judge_urls(spark, read(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned without the held-out third."""
+    docs = read(spark, tables_dir, "documents")
+    model = fit_languages(docs.where(fold(3) != 1))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")

@@ -133,7 +133,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, *, lea
 
 
 def fit_non_negative(toxic: np.ndarray, features: list[np.ndarray], size: int, prior: float, *, steps: int = 400,
-                     rate: float = 0.1, decay: float = 2e-4) -> tuple[np.ndarray, float]:
+                     rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Fit logistic weights by the non-negative positive-unlabelled risk.
 
     ``toxic`` marks the confirmed texts, all others are unlabelled. ``features`` has
