@@ -8,7 +8,7 @@ holds, then the beginning of another pass in seeded random order.
 
 Only the totals of the tree's nodes reach the Spark driver. Choosing a leaf's prefix
 takes sums by slices of the random order and one look into the slice where the budget
-ends, so a leaf of any size is shared by all tasks, and documents are never shuffled.
+ends, so a leaf of any size is shared by all tasks. Documents stay where they are.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from playlog.llm.components import stored
 
 SLICE_BITS = 10
+# Trees with up to so many leaves (a few dozen bytes each) are sent to every executor.
+BROADCAST_LEAVES = 100_000
 
 Path = tuple[str | None, ...]
 
@@ -124,7 +126,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: Sequence[Column],
     plan = spark.createDataFrame(plans, schema)
 
     # Inside the slice where a leaf's budget ends, find the last place that still fits.
-    texts = _with_plan(narrow, plan, names)
+    texts = _with_plan(narrow, plan, names, len(plans))
     fitting = (texts.where(F.shiftright("__order", 64 - SLICE_BITS) == F.col("__border"))
                .groupBy(*names, "__order", "__rest").agg(F.sum("__tokens").alias("tokens"))
                .withColumn("until", F.sum("tokens").over(Window.partitionBy(*names).orderBy("__order")))
@@ -136,14 +138,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: Sequence[Column],
         cuts.append((*leaf, epochs, ends.get(tuple(leaf), max(first, -(1 << 63)) if first is not None else -(1 << 63))))
     schema = ", ".join([*(f"{name} string" for name in names), "__epochs int", "__last long"])
     times = F.col("__epochs") + ((F.col("__order") <= F.col("__last")) & (F.col("__last") > -(1 << 63))).cast("int")
-    return (_with_plan(sized, spark.createDataFrame(cuts, schema), names).withColumn("__times", times)
+    return (_with_plan(sized, spark.createDataFrame(cuts, schema), names, len(cuts)).withColumn("__times", times)
             .where("__times > 0").select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("__times") - 1)).alias("epoch"),
                                          F.col("__tokens").alias("tokens")))
 
 
-def _with_plan(rows: DataFrame, plan: DataFrame, names: list[str]) -> DataFrame:
+def _with_plan(rows: DataFrame, plan: DataFrame, names: list[str], leaves: int) -> DataFrame:
     """Join the leaves' plans, one small row per leaf, to the rows; null levels match."""
     other = plan.select(*(F.col(name).alias(f"{name}_of") for name in names),
                         *(c for c in plan.columns if c not in names))
     same = [F.col(name).eqNullSafe(F.col(f"{name}_of")) for name in names]
-    return rows.join(other, same).drop(*(f"{name}_of" for name in names))
+    return rows.join(F.broadcast(other) if leaves <= BROADCAST_LEAVES else other, same).drop(*(f"{name}_of" for name in names))
