@@ -12,7 +12,7 @@ from playlog.operators.batch import PageBatch, with_item_faults
 from playlog.plans import batch as plans
 from playlog.schemas import ALBUMS, ITEM_KEY, STAR_KEYS
 from playlog.session import new_work_dir
-from playlog.sources.pages import page_row_summary, parse_page_lines as parse_lines_summary
+from playlog.sources.pages import line_summary, page_row_summary, parse_lines
 from playlog.sources.star import StarTables, conform_to_target as conform, scan_loaded_keys as scan_keys, \
     stamp_inserted_at as stamp
 from playlog.tables import read_table
@@ -29,14 +29,11 @@ def _batch(spark: SparkSession, tables_dir: str) -> PageBatch:
     return PageBatch(_pages(spark, tables_dir))
 
 
-def working_star(spark: SparkSession, tables_dir: str, purpose: str, copy_stored: bool = True) -> StarTables:
-    """A fresh star-table folder for one run; optionally a copy of the stored tables."""
-    star = StarTables(spark, f"{new_work_dir(spark, purpose)}/star")
-    if copy_stored:
-        for table in ("albums", "artists", "plays"):
-            star.replace(table, read_table(spark, tables_dir, table))
-    else:
-        star.create_if_absent()
+def working_star(spark: SparkSession, tables_dir: str, purpose: str, on_stored: bool = True) -> StarTables:
+    """Star tables for one run in a fresh folder; by default they continue the stored tables, which stay as they are."""
+    base = (lambda table: read_table(spark, tables_dir, table)) if on_stored else None
+    star = StarTables(spark, f"{new_work_dir(spark, purpose)}/star", base)
+    star.create_if_absent()
     return star
 
 
@@ -164,7 +161,7 @@ def stamp_inserted_at(spark: SparkSession, tables_dir: str, load_time: str = JOB
 
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the batch's new albums to a copy of the albums table; return the table afterwards."""
+    """Append the batch's new albums to the stored albums, kept in a folder of their own; return the table afterwards."""
     star = working_star(spark, tables_dir, "append-rows")
     new = plans._materialize(dedup.new_rows(_batch(spark, tables_dir).albums, star.read("albums"), ["album_id"]))
     star.append("albums", new)
@@ -221,14 +218,14 @@ def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- loads ---------------------------------------------------------------------------
 
 def run_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily all-or-nothing load of every page into a copy of the stored tables."""
+    """The daily all-or-nothing load of every page into tables that continue the stored ones."""
     star = working_star(spark, tables_dir, "run-batch")
     options = plans.LoadOptions(load_time=JOB_LOAD_TIME)
     return plans.run_batch(spark, _pages(spark, tables_dir), star, options)
 
 
 def load_valid_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-page load into a copy of the stored tables; rejected pages are quarantined."""
+    """Per-page load into tables that continue the stored ones; rejected pages are quarantined."""
     work = new_work_dir(spark, "load-valid-pages")
     star = working_star(spark, tables_dir, "load-valid-pages")
     options = plans.LoadOptions(load_time=JOB_LOAD_TIME)
@@ -237,23 +234,21 @@ def load_valid_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three tables built from nothing out of all landed pages; returns plays."""
-    star = working_star(spark, tables_dir, "backfill", copy_stored=False)
+    star = working_star(spark, tables_dir, "backfill", on_stored=False)
     options = plans.LoadOptions(load_time=JOB_LOAD_TIME)
     return plans.backfill_star_tables(spark, _pages(spark, tables_dir), star, options)
 
 
 def parse_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw landed lines parsed with the page schema; unparsed lines are kept aside."""
-    lines = read_table(spark, tables_dir, "page_lines")
-    summary = parse_lines_summary(lines)
+    parsed = parse_lines(read_table(spark, tables_dir, "page_lines"))
     path = f"{new_work_dir(spark, 'corrupt-lines')}/corrupt_lines"
-    lines.join(summary.where(~F.col("parsed")).select("file_name", "line_no"), ["file_name", "line_no"], "left_semi") \
-        .write.mode("append").parquet(path)
-    return summary
+    parsed.where("not parsed").select("file_name", "line_no", "value").write.mode("append").parquet(path)
+    return line_summary(parsed)
 
 
 def ingest_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw landed lines loaded into a copy of the stored tables, per-line status."""
+    """Raw landed lines loaded into tables that continue the stored ones, per-line status."""
     work = new_work_dir(spark, "ingest-lines")
     star = working_star(spark, tables_dir, "ingest-lines")
     options = plans.LoadOptions(load_time=JOB_LOAD_TIME)
@@ -262,7 +257,7 @@ def ingest_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_missing_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Album rows rebuilt from pages for ids stored plays use; appended to a copy of albums."""
+    """Album rows rebuilt from pages for ids stored plays use; appended to the stored ones in a folder of their own."""
     star = working_star(spark, tables_dir, "repair-albums")
     rows = plans._materialize(plans.repair_missing_albums(star.read("plays"), star.read("albums"),
                                                           _pages(spark, tables_dir)))
@@ -271,7 +266,7 @@ def repair_missing_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_missing_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Artist rows rebuilt from pages for ids stored plays use; appended to a copy of artists."""
+    """Artist rows rebuilt from pages for ids stored plays use; appended to the stored ones in a folder of their own."""
     star = working_star(spark, tables_dir, "repair-artists")
     rows = plans._materialize(plans.repair_missing_artists(star.read("plays"), star.read("artists"),
                                                            _pages(spark, tables_dir)))

@@ -51,8 +51,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         ranks.unpersist()
         ranks = new
         if change < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change:.2g} after {max_iterations} iterations")
 
 
 def artist_transition_rank(plays: DataFrame) -> DataFrame:

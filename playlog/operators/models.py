@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from playlog.operators.listening import distinct_plays
 from playlog.operators.similarity import similar_listeners
 
-FIRST_DECADE, LAST_DECADE = 1950, 2020
-DECADE_SLOTS = (LAST_DECADE - FIRST_DECADE) // 10 + 2  # one per decade, plus "unknown"
-
 
 def dense_index(df: DataFrame, column: str, out: str, buckets: int = 64) -> DataFrame:
     """Distinct values of ``column`` numbered 0..n-1 without a single-partition window.
@@ -35,30 +32,36 @@ def dense_index(df: DataFrame, column: str, out: str, buckets: int = 64) -> Data
         .select(column, (F.col("_offset") + F.col("_n") - 1).cast("int").alias(out))
 
 
-def listener_taste_features(plays: DataFrame, albums: DataFrame, artist_dims: int = 64) -> DataFrame:
-    """Per listener: ``features`` (shares of plays by release decade and by hashed artist) and summaries."""
+def listener_taste_features(plays: DataFrame, albums: DataFrame, artist_dims: int = 512) -> DataFrame:
+    """Per listener: ``features`` (shares of plays by release decade and by hashed artist) and summaries.
+
+    Every decade that an album was released in has a feature, and so have albums
+    without a release date.
+    """
     p = distinct_plays(plays).groupBy("listener_id", "album_id", "artist_id").agg(F.count(F.lit(1)).alias("n"))
     release = albums.groupBy("album_id").agg(F.min("release_date").alias("release_date"))
     p = p.join(release, "album_id", "left")
-    year = F.year("release_date")
-    decade_slot = F.when(year.isNull(), F.lit(DECADE_SLOTS - 1)).otherwise(
-        F.least(F.greatest(F.floor((year - FIRST_DECADE) / 10), F.lit(0)), F.lit(DECADE_SLOTS - 2)))
-    artist_slot = F.lit(DECADE_SLOTS) + F.pmod(F.xxhash64("artist_id"), F.lit(artist_dims))
+    decade = (F.floor(F.year("release_date") / 10) * 10).cast("int")
+    # A calendar has under a thousand decades, so the list is short whatever the catalogue.
+    decades = sorted(r[0] for r in release.select(decade).distinct().collect() if r[0] is not None)
+    unknown = len(decades)
+    known = F.array(*map(F.lit, decades)).cast("array<int>")
+    decade_slot = F.coalesce(F.array_position(known, decade) - 1, F.lit(unknown))
+    artist_slot = F.lit(unknown + 1) + F.pmod(F.xxhash64("artist_id"), F.lit(artist_dims))
     slots = p.select("listener_id", "n",
                      F.explode(F.array(decade_slot.cast("int"), artist_slot.cast("int"))).alias("slot"))
     counts = slots.groupBy("listener_id", "slot").agg(F.sum("n").alias("n"))
-    dims = DECADE_SLOTS + artist_dims
+    dims = unknown + 1 + artist_dims
     per = counts.groupBy("listener_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("m"),
-        F.sum(F.when(F.col("slot") < DECADE_SLOTS, F.col("n"))).alias("plays"))
+        F.sum(F.when(F.col("slot") <= unknown, F.col("n"))).alias("plays"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
                         lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double") / F.col("plays"))
-    decades = F.transform(F.sequence(F.lit(0), F.lit(DECADE_SLOTS - 2)),
-                          lambda i: F.struct(F.coalesce(F.col("m")[i], F.lit(0)).alias("n"), i.alias("slot")))
-    top_decade = F.array_max(decades)
+    top_decade = F.array_max(F.transform(known, lambda d, i: F.struct(
+        F.coalesce(F.col("m")[i], F.lit(0)).alias("n"), d.alias("decade"))))
     return per.select(
         "listener_id", F.col("plays").cast("long").alias("plays"), array_to_vector(dense).alias("features"),
-        F.when(top_decade["n"] > 0, F.lit(FIRST_DECADE) + top_decade["slot"] * 10).alias("top_decade"))
+        F.when(top_decade["n"] > 0, top_decade["decade"]).alias("top_decade"))
 
 
 def taste_clusters(plays: DataFrame, albums: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:

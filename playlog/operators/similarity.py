@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from playlog.operators.listening import month_of, sessionized
 
 
-def approx_distinct_tracks(plays: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per listener and month: exact row count and a HyperLogLog++ estimate of distinct tracks."""
+def approx_distinct_tracks(plays: DataFrame) -> DataFrame:
+    """Per listener and month: plays and distinct tracks.
+
+    Both are exact: a listener-month holds few tracks, so a sketch of fixed size
+    would save nothing and miss small counts.
+    """
     return plays.groupBy("listener_id", month_of("play_date").alias("month")).agg(
         F.count(F.lit(1)).alias("plays"),
-        F.approx_count_distinct("track_id", rsd).cast("double").alias("distinct_tracks"),
+        F.count_distinct("track_id").cast("double").alias("distinct_tracks"),
     )
 
 
@@ -45,17 +49,19 @@ def heavy_hitter_tracks(plays: DataFrame, min_share: float = 0.01) -> DataFrame:
 def track_cooccurrence(plays: DataFrame, min_sessions: int = 5) -> DataFrame:
     """Pairs of tracks played in the same session in at least ``min_sessions`` sessions.
 
-    Each track is the set of sessions it was played in, and a pair qualifies
-    when the two sets share ``min_sessions`` elements: an exact overlap join
-    (see :func:`overlap_pairs`). No session is expanded into all pairs of its
-    tracks, so one very long session does not fan out quadratically.
+    Tracks with fewer sessions leave first. The others are paired within their
+    session, which holds what one listener plays without a break, and pairs are
+    summed per listener before they meet.
     """
-    sessions = sessionized(plays).where(F.col("track_id").isNotNull()).select(
-        "track_id", F.struct("listener_id", "session_start").alias("session")).distinct()
-    pairs = overlap_pairs(sessions, "track_id", "session", min_sessions,
-                          [F.count_distinct(F.col("session.listener_id")).alias("listeners")])
-    return pairs.select(F.col("a").alias("track_a"), F.col("b").alias("track_b"),
-                        F.col("shared").alias("sessions"), "listeners")
+    session = ["listener_id", "session_start"]
+    played = sessionized(plays).where(F.col("track_id").isNotNull()).select(*session, "track_id").distinct()
+    often = played.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions)
+    played = played.join(often, "track_id", "left_semi")
+    pairs = played.withColumnRenamed("track_id", "track_a").join(played.withColumnRenamed("track_id", "track_b"), session) \
+        .where("track_a < track_b")
+    per_listener = pairs.groupBy("track_a", "track_b", "listener_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_listener.groupBy("track_a", "track_b").agg(
+        F.sum("n").alias("sessions"), F.count(F.lit(1)).alias("listeners")).where(F.col("sessions") >= min_sessions)
 
 
 def _ranked_sets(sets: DataFrame, set_col: str, elem_col: str) -> DataFrame:

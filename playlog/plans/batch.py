@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,8 +85,7 @@ def append_new_rows(star, albums: DataFrame, artists: DataFrame, plays: DataFram
             appended[table] = new
         else:
             observed[table] = Observation(f"appended_{table}")
-            new = new.observe(observed[table], F.count(F.lit(1)).alias("rows"))
-        star.append(table, stamp_inserted_at(new, options.stamp()) if table == "plays" else new)
+        star.append(table, stamp_inserted_at(new, options.stamp()) if table == "plays" else new, observed.get(table))
     appended.update({t: int(o.get["rows"]) for t, o in observed.items()})
     return appended
 
@@ -118,6 +118,16 @@ def run_batch(spark: SparkSession, pages: DataFrame, star: StarTables,
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def quarantine(rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append rows whose key is not in the quarantine yet, so that a repeated load adds nothing."""
+    try:
+        known = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*key).distinct()
+        rows = rows.join(known, key, "left_anti")
+    except AnalysisException:  # nothing was ever put there
+        pass
+    rows.write.mode("append").parquet(path)
+
+
 def page_verdicts(batch: PageBatch) -> DataFrame:
     """Per distinct page: ``accepted``, ``kept_items`` and the sorted fault ``reasons``.
 
@@ -150,7 +160,7 @@ def load_pages_judged(star: StarTables, batch: PageBatch, options: LoadOptions,
     verdicts = page_verdicts(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            verdicts.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
+            quarantine(verdicts.where(~F.col("accepted")), quarantine_path, PAGE_KEY)
         accepted_items = batch.kept.join(verdicts.where("accepted").select(*PAGE_KEY), PAGE_KEY, "left_semi")
         accepted = PageBatch.from_kept(accepted_items, batch)
         appended = append_new_rows(star, accepted.albums, accepted.artists, accepted.plays, options,
@@ -201,15 +211,16 @@ def ingest_page_lines(spark: SparkSession, lines: DataFrame, star: StarTables, q
                       options: LoadOptions | None = None) -> DataFrame:
     """Raw JSON lines to the star tables; returns ``file_name, line_no, status, new_plays`` per non-blank line.
 
-    Lines that do not parse are written to ``quarantine_dir/corrupt_lines`` with
+    Lines that do not parse, or lack a listener or a poll time, are written to ``quarantine_dir/corrupt_lines`` with
     their file and line number; a later line repeating a page already seen (by
     file name, then line number) is a ``copy``; the remaining pages load with the
     per-page rules (``accepted`` / ``rejected``).
     """
     options = options or LoadOptions()
     parsed = _materialize(parse_lines(lines))
-    parsed.where(~F.col("parsed")).select("file_name", "line_no", "value") \
-        .write.mode("append").parquet(f"{quarantine_dir}/corrupt_lines")
+    unnamed = F.col("listener_id").isNull() | F.col("polled_at").isNull()
+    quarantine(parsed.where(~F.col("parsed") | unnamed).select("file_name", "line_no", "value"),
+               f"{quarantine_dir}/corrupt_lines", ["file_name", "line_no"])
     first_line = Window.partitionBy(*PAGE_KEY).orderBy("file_name", "line_no")
     ranked = parsed.where("parsed").withColumn("_nth", F.row_number().over(first_line))
     pages = ranked.where("_nth = 1").select(*PAGE_KEY, "items", F.lit(None).cast("timestamp").alias("landed_at"))

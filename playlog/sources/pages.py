@@ -9,6 +9,10 @@ from playlog.functions import parse_instant
 from playlog.schemas import CORRUPT_COLUMN, PAGE, PAGE_JSON
 
 
+# A text field of an item that holds something else, in the type that a parsed value reports.
+NOT_TEXT = r"\b(played_at|id|name|web|release_date): (?!STRING|VOID)"
+
+
 def read_play_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed pages with the declared page schema (never an inferred one).
 
@@ -36,16 +40,25 @@ def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     Adds ``parsed`` (one complete JSON object whose present fields all have the
     declared types) and the page columns ``listener_id``, ``polled_at`` (an
     instant, by the same strict ISO-8601 rule as play times) and ``items``, all
-    null when the line does not parse. Blank lines are dropped. Unknown fields
-    are ignored and absent fields are null.
+    null when the line does not parse. Lines of white space are dropped. Unknown
+    fields are ignored and absent fields are null.
+
+    ``from_json`` alone is lenient: it stops after the first object and turns a
+    number into text. So the line must also parse as the only element of an array,
+    and no text field may hold anything else.
     """
-    trimmed = F.trim(F.col(text))
-    nonblank = lines.where(F.col(text).isNotNull() & (F.length(trimmed) > 0))
-    page = F.from_json(F.col(text), PAGE_JSON,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    nonblank = lines.where(F.col(text).rlike(r"\S"))
+    page = F.from_json(F.col(text), PAGE_JSON, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                                "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    out = nonblank.withColumns({"_page": page, "_alone": alone})
+    kinds = [F.schema_of_variant(F.try_variant_get("_alone", f"$[0].{name}", "variant")) for name in ("polled_at", "items")]
     parsed = (F.col("_page").isNotNull() & F.col(f"_page.{CORRUPT_COLUMN}").isNull()
-              & trimmed.startswith("{") & trimmed.endswith("}"))
-    out = nonblank.withColumn("_page", page).withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+              & F.schema_of_variant("_alone").startswith("ARRAY<OBJECT<")
+              & F.try_variant_get("_alone", "$[1]", "variant").isNull()
+              & F.coalesce(kinds[0].isin("STRING", "VOID"), F.lit(True))
+              & ~F.coalesce(kinds[1].rlike(NOT_TEXT), F.lit(False)))
+    out = out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
     return out.select(
         *[c for c in lines.columns],
         "parsed",
@@ -57,7 +70,10 @@ def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
 
 def parse_page_lines(lines: DataFrame) -> DataFrame:
     """Per non-blank line: ``file_name, line_no, parsed, listener_id, polled_at, item_count``."""
-    parsed = parse_lines(lines)
+    return line_summary(parse_lines(lines))
+
+
+def line_summary(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "file_name", "line_no", "parsed", "listener_id", "polled_at",
         F.when(F.col("items").isNotNull(), F.size("items")).cast("int").alias("item_count"),

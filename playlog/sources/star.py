@@ -7,11 +7,11 @@ touches. Loads only ever append: a stored row is never changed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,11 +23,17 @@ PARTITION_COLUMNS = {"plays": ["play_date"], "albums": [], "artists": []}
 
 
 class StarTables:
-    """Locations of the three stored tables under ``root``."""
+    """The three stored tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base``, which returns a table by name, the tables are that read-only base
+    and what is appended under ``root``: a load can add to stored tables without
+    copying or touching them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -47,17 +53,24 @@ class StarTables:
                 empty.write.mode("append").partitionBy(*PARTITION_COLUMNS[table]).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(STAR[table]).parquet(self.path(table))
+        own = self.spark.read.schema(STAR[table]).parquet(self.path(table))
+        return own if self.base is None else self.base(table).unionByName(own)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows, conformed by column name to the table's shape."""
-        conform_to_target(rows, STAR[table]).write.mode("append") \
-            .partitionBy(*PARTITION_COLUMNS[table]).parquet(self.path(table))
+    def append(self, table: str, rows: DataFrame, written: Observation | None = None) -> None:
+        """Append rows, conformed by column name to the table's shape; ``written`` observes their number as ``rows``."""
+        self._write(table, rows, "append", written)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Write a table from scratch (backfills)."""
-        conform_to_target(rows, STAR[table]).write.mode("overwrite") \
-            .partitionBy(*PARTITION_COLUMNS[table]).parquet(self.path(table))
+        self._write(table, rows, "overwrite")
+
+    def _write(self, table: str, rows: DataFrame, mode: str, written: Observation | None = None) -> None:
+        """Write few files of even size: rows meet by partition value, and large partitions are split by measured size."""
+        columns = PARTITION_COLUMNS[table]
+        even = conform_to_target(rows, STAR[table]).hint("rebalance", *columns)
+        if written is not None:
+            even = even.observe(written, F.count(F.lit(1)).alias("rows"))
+        even.write.mode(mode).partitionBy(*columns).parquet(self.path(table))
 
 
 def conform_to_target(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -72,6 +72,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written so far; no rows if it has written nothing."""
+    try:
+        found = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return found.select(*[column.split()[0] for column in schema.split(",")])
+
+
 # --- incremental load into the star tables --------------------------------------------
 
 def incremental_load_batch(star: StarTables, options: LoadOptions,
@@ -129,7 +138,7 @@ def start_hourly_plays(spark: SparkSession, landing: str, output: str, checkpoin
 
 def read_hourly_plays(spark: SparkSession, output: str) -> DataFrame:
     """Current counts: the latest update of each (listener, hour); counts only grow, so a replay is harmless."""
-    updates = spark.read.parquet(output)
+    updates = _read_output(spark, output, "listener_id long, window_start timestamp, plays long, batch_id long")
     return updates.groupBy("listener_id", "window_start").agg(F.max("plays").alias("plays"))
 
 
@@ -158,7 +167,7 @@ def start_play_dedup(spark: SparkSession, landing: str, output: str, checkpoint:
 
 
 def read_plays_once(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("listener_id", "instant", "track_id", "first_polled_at")
+    return _read_output(spark, output, "listener_id long, instant timestamp, track_id string, first_polled_at timestamp")
 
 
 # --- data-loss alerts ------------------------------------------------------------------------------
@@ -183,4 +192,4 @@ def start_cap_alerts(spark: SparkSession, landing: str, output: str, checkpoint:
 
 
 def read_cap_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*PAGE_KEY, "kept_items", "first_landed_at")
+    return _read_output(spark, output, "listener_id long, polled_at timestamp, kept_items long, first_landed_at timestamp")

@@ -103,3 +103,20 @@ def test_recommendations_find_held_out_tracks(spark, sf001):
     chance = held.groupBy("listener_id").count().withColumnRenamed("count", "h").join(seen, "listener_id") \
         .select(F.avg(F.col("h") / (F.lit(catalog) - F.col("count")))).first()[0]
     assert hit_rate > 3 * chance
+
+
+def test_taste_features_keep_every_decade(spark):
+    from playlog.operators.models import listener_taste_features
+    plays = spark.sql("select 1L listener_id, timestamp_ntz'2024-01-01 10:00:00' timestamp_id, 't' track_id, 'a' album_id, 'x' artist_id,"
+                      " 1S popularity, 'n' track_name, timestamp_ntz'2024-01-02 00:00:00' date_time_inserted, date'2024-01-01' play_date")
+    albums = spark.sql("select 'a' album_id, date'1931-05-01' release_date")
+    assert [r.top_decade for r in listener_taste_features(plays, albums).collect()] == [1930]
+
+
+def test_unfinished_ranks_are_refused(spark):
+    import pytest
+
+    from playlog.operators.graph import pagerank
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iterations=2, tolerance=1e-12)

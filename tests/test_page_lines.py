@@ -34,3 +34,16 @@ def test_escaped_and_literal_text_parse_alike(spark):
     lines = spark.createDataFrame([("f", 1, GOOD), ("f", 2, LITERAL)], "file_name string, line_no int, value string")
     names = {r.line_no: r.items[0].track.name for r in parse_lines(lines).collect()}
     assert names[1] == names[2] == "Café"
+
+
+def test_only_one_strict_object_parses(spark):
+    # Made-up damage of a good line.
+    cases = {
+        GOOD + GOOD: False, GOOD + " garbage}": False, GOOD + "," + GOOD: False, GOOD.replace('"', "'"): False,
+        GOOD.replace('"id": "T1"', '"id": 5'): False, GOOD.replace('"id": "A1"', '"id": {"x": 1}'): False,
+        GOOD + "\r": True, "\t" + GOOD: True, "\t": None, "\r": None, GOOD.replace('"id": "T1"', '"id": null'): True,
+        "[" + GOOD + "]": False, "5": False, '{"listener_id": 4}': True, "{}": True,
+    }
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(cases)], "file_name string, line_no int, value string")
+    got = {r.line_no: r.parsed for r in parse_page_lines(lines).collect()}
+    assert {line: got.get(i) for i, line in enumerate(cases)} == cases
