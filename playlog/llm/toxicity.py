@@ -154,7 +154,7 @@ def fit_non_negative(toxic: np.ndarray, features: list[np.ndarray], size: int, p
         as_clean = np.logaddexp(0, margin)
         clean_risk = unlabelled @ as_clean - prior * (positive @ as_clean)
         clean_slope = (unlabelled - prior * positive) * likely
-        slope = clean_slope - prior * positive * (1 - likely) if clean_risk >= 0 else -clean_slope
+        slope = (clean_slope if clean_risk > 0 else 0) - prior * positive * (1 - likely)
         gradient = np.append(np.bincount(column, slope[row], minlength=size), slope.sum())
         gradient[:-1] += decay * theta[:-1]
         speed = 0.9 * speed + 0.1 * gradient
