@@ -14,7 +14,8 @@ nothing). Two documents are linked when their sets overlap by at least
    any.
 3. Classes on a short list are all compared with each other. On a long list, which
    a popular text with many edited copies makes, every class is compared with the
-   list's most connected class, so the work grows with the list and not its square.
+   list's most connected class, and with those whose sketches go on alike for longest
+   after the shared run. So the work grows with the list and not its square.
 4. The smallest values of the union of two sketches estimate the overlap. Pairs well
    below the threshold end here, all others are compared on their full sets.
 
@@ -36,6 +37,9 @@ from playlog.llm.wordhash import Words, mix, text_words, window_hashes
 
 # Classes on a list up to this length are all compared with each other.
 SHORT_LIST = 16
+# On a longer list, a class meets so many of those that sort just before it, by so many further values of their sketches.
+NEAREST = 3
+FURTHER_VALUES = 16
 
 _SETS = "id long, text_hash long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
@@ -116,16 +120,16 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int, size: int) -> Iterator[
 
 
 def _listed_pairs(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """Pairs of classes that meet on an inverted list: all of a short list, those with the hub of a long one.
+    """Pairs of classes that meet on an inverted list: all of a short list, those with the hub and the nearest of a long one.
 
     Two sets of 4 and 5 values can differ in the middle one, which leaves runs of
     two; sets that small are listed under those as well.
     """
     run = "xxhash64(sketch[i], sketch[i + 1], sketch[i + 2])"
-    listed = classes.where("n >= 4").select("node", F.explode(F.expr(
+    listed = classes.where("n >= 4").select("node", F.posexplode(F.expr(
         f"concat(if(n > 4 or size(sketch) > 4, transform(sequence(0, size(sketch) - 3), i -> {run}), array()),"
         " if(n <= 5, transform(sequence(0, size(sketch) - 2), i -> xxhash64(sketch[i], sketch[i + 1])), array()))",
-    )).alias("run"))
+    )).alias("place", "run"))
     lengths = listed.groupBy("run").agg(F.count("*").alias("length")).where("length > 1")
     shared = stored(spark, listed.join(lengths, "run"), "lists")
     short = shared.where(F.col("length") <= SHORT_LIST)
@@ -134,7 +138,24 @@ def _listed_pairs(spark: SparkSession, classes: DataFrame) -> DataFrame:
     long = shared.where(F.col("length") > SHORT_LIST)
     hubs = long.join(reach, "node").groupBy("run").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
     far = long.join(hubs, "run").where("node <> hub").select(F.least("node", "hub"), F.greatest("node", "hub"))
-    return near.toDF("a", "b").union(far.toDF("a", "b")).distinct()
+    # A range sort brings like sketches together and splits a list of any length among tasks.
+    further = F.slice("sketch", F.col("place") + 4, FURTHER_VALUES).alias("further")
+    order = long.join(classes.select("node", "sketch"), "node").select("run", further, "node")
+    beside = (order.repartitionByRange("run", "further", "node").sortWithinPartitions("run", "further", "node")
+              .select("run", "node").mapInArrow(_beside, "a long, b long"))
+    return near.toDF("a", "b").union(far.toDF("a", "b")).union(beside).distinct()
+
+
+def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each row with the few before it on the same list."""
+    run = node = np.zeros(0, np.int64)
+    for batch in batches:
+        run = np.concatenate([run[-NEAREST:], batch.column(0).to_numpy()])
+        node = np.concatenate([node[-NEAREST:], batch.column(1).to_numpy()])
+        for step in range(1, NEAREST + 1):
+            same = run[step:] == run[:-step]
+            a, b = node[step:][same], node[:-step][same]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
 def _likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
