@@ -2,8 +2,8 @@
 
 Parquet storage enforces no key, pages land late or twice, and polls fail; these
 reports find what the loads cannot prevent. Each is a plain aggregation or a
-keyed join; where a per-listener time comparison is needed it is bounded by a
-window derived from the data (see :func:`late_landed_pages`), never a
+keyed join; where a per-listener time comparison is needed it is bounded by the
+times of the rows compared (see :func:`late_landed_pages`), never a
 comparison of every page with every other page of the listener.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions import parse_instant, utc_date
+from playlog.functions import first_element, parse_instant, utc_date
 from playlog.functions.time import MICROS_PER_SECOND
 from playlog.operators import items as it
 from playlog.operators.dedup import first_row_per_key, no_null
@@ -107,25 +107,40 @@ def late_landed_pages(pages: DataFrame) -> DataFrame:
     """Pages that landed after a later poll of the same listener had already landed.
 
     A page q overtakes page p when ``q.polled_at > p.polled_at`` and
-    ``q.landed_at < p.landed_at``. Then ``q.polled_at < p.landed_at + skew``,
-    where ``skew`` is the largest amount by which any page landed before its own
-    poll (0 when none did). So p only needs the pages of its listener polled in
-    ``(p.polled_at, p.landed_at + skew]``: both sides are cut into UTC days and
-    joined on (listener, day), and a page is compared with the pages polled
-    during its own delay, not with the listener's whole history.
+    ``q.landed_at < p.landed_at``. Either q was polled while p was on its way, or
+    q landed before its own poll (a skewed clock) and p landed between the two.
+    Both are points in time inside an interval, so a page is compared with what
+    happened during a delay and not with the listener's whole history, and a wrong
+    date widens the search of its own page only.
     """
     first = pages.groupBy(*PAGE_KEY).agg(F.min("landed_at").alias("landed_at"))
-    skew_micros = first.agg(F.max(F.unix_micros("polled_at") - F.unix_micros("landed_at")).alias("s")).first().s
-    skew_micros = max(int(skew_micros or 0), 0)
-    until = F.timestamp_micros(F.unix_micros("landed_at") + F.lit(skew_micros))
-    probes = first.withColumn("day", F.explode(F.sequence(utc_date("polled_at"), utc_date(until))))
-    targets = first.select("listener_id", F.col("polled_at").alias("q_polled_at"),
-                           F.col("landed_at").alias("q_landed_at"), utc_date("polled_at").alias("day"))
-    pairs = probes.join(targets, ["listener_id", "day"]).where(
-        (F.col("q_polled_at") > F.col("polled_at")) & (F.col("q_landed_at") < F.col("landed_at")))
-    late = pairs.groupBy(*PAGE_KEY, "landed_at").agg(F.count(F.lit(1)).alias("overtaken_by"))
-    delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("polled_at")) / F.lit(MICROS_PER_SECOND))
-    return late.select(*PAGE_KEY, "landed_at", "overtaken_by", delay.cast("long").alias("delay_seconds"))
+    p = first.select("listener_id", F.unix_micros("polled_at").alias("p_polled"), F.unix_micros("landed_at").alias("p_landed"))
+    q = first.select("listener_id", F.unix_micros("polled_at").alias("q_polled"), F.unix_micros("landed_at").alias("q_landed"))
+    on_its_way = _points_inside(p, "p_polled", "p_landed", q, "q_polled").where("q_polled <= p_landed")
+    skewed = _points_inside(q, "q_landed", "q_polled", p, "p_landed").where("q_polled > p_landed")
+    late = on_its_way.unionByName(skewed).where("q_polled > p_polled and q_landed < p_landed") \
+        .groupBy("listener_id", "p_polled", "p_landed").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    delay = F.floor((F.col("p_landed") - F.col("p_polled")) / F.lit(MICROS_PER_SECOND))
+    return late.select("listener_id", F.timestamp_micros("p_polled").alias("polled_at"),
+                       F.timestamp_micros("p_landed").alias("landed_at"), "overtaken_by",
+                       delay.cast("long").alias("delay_seconds"))
+
+
+def _points_inside(intervals: DataFrame, start: str, end: str, points: DataFrame, at: str) -> DataFrame:
+    """Pairs of a listener's intervals and points, in microseconds, that may lie inside them.
+
+    Time is cut into cells about as long as the interval, from an hour up, so an
+    interval touches two cells at most, however long it is. Points are placed only
+    in cells of the lengths that their listener's intervals have.
+    """
+    hours = (F.col(end) - F.col(start)) / F.lit(3600.0 * MICROS_PER_SECOND)
+    sized = intervals.where(F.col(end) > F.col(start)).withColumn(
+        "_length", F.ceil(F.log2(F.greatest(hours, F.lit(1.0)))).cast("int"))
+    cell = F.lit(3600 * MICROS_PER_SECOND).cast("long") * F.pow(F.lit(2.0), "_length").cast("long")
+    touched = sized.withColumn("_cell", F.explode(F.sequence(F.floor(F.col(start) / cell), F.floor(F.col(end) / cell))))
+    lengths = sized.select("listener_id", "_length").distinct()
+    placed = points.join(lengths, "listener_id").withColumn("_cell", F.floor(F.col(at) / cell))
+    return touched.join(placed, ["listener_id", "_length", "_cell"]).drop("_length", "_cell")
 
 
 def missing_pages(polls: DataFrame, pages: DataFrame) -> DataFrame:
@@ -163,7 +178,7 @@ def poll_coverage_gaps(pages: DataFrame, polls: DataFrame, default_limit: int =
     time line of pages and successful polls (polls sort after pages at the same
     instant, so only strictly earlier polls count).
     """
-    distinct = it.distinct_pages(pages)
+    distinct = it.distinct_pages(it.with_item_fields(pages, "played_at"))
     oldest = F.array_min(F.transform(F.coalesce("items", F.array()), lambda x: parse_instant(x["played_at"])))
     page_rows = distinct.select(*PAGE_KEY, F.size(F.coalesce("items", F.array())).cast("int").alias("item_count"),
                                 oldest.alias("oldest_played"), F.col("items").isNull().alias("_null_items"))
@@ -189,7 +204,7 @@ def album_title_drift(albums: DataFrame, pages: DataFrame) -> DataFrame:
     """Stored albums whose title in pages differs from the stored one."""
     stored = albums.select("album_id", F.col("title").alias("stored_title")).where(
         F.col("album_id").isNotNull() & F.col("stored_title").isNotNull()).distinct()
-    items = it.explode_page_items(pages).where(F.col("album_name").isNotNull() & F.col("album_id").isNotNull())
+    items = it.distinct_page_items(pages, "album_id", "album_name").where(F.col("album_name").isNotNull() & F.col("album_id").isNotNull())
     seen = items.groupBy("album_id", F.col("album_name").alias("page_title")).agg(
         F.min("polled_at").alias("first_seen"), F.count_distinct("listener_id", "polled_at").alias("pages"))
     joined = stored.join(seen, "album_id").where(F.col("page_title") != F.col("stored_title"))
@@ -199,7 +214,9 @@ def album_title_drift(albums: DataFrame, pages: DataFrame) -> DataFrame:
 
 def artist_name_audit(artists: DataFrame, pages: DataFrame) -> DataFrame:
     """Stored artist names that differ from the name most page items give for that track artist."""
-    items = it.explode_page_items(pages).where(F.col("artist_id").isNotNull())
+    artist = first_element(F.col("artists"))
+    items = it.distinct_page_items(pages, "artists").select(
+        artist.getField("id").alias("artist_id"), artist.getField("name").alias("artist_name")).where("artist_id is not null")
     per_name = items.groupBy("artist_id", "artist_name").agg(F.count(F.lit(1)).alias("n"))
     page_names = per_name.groupBy("artist_id").agg(
         F.min_by(F.when(F.col("artist_name").isNotNull(), F.col("artist_name")),
@@ -230,7 +247,7 @@ def landing_latency_quantiles(pages: DataFrame, accuracy: int = 10_000) -> DataF
 
 def popularity_history(pages: DataFrame) -> DataFrame:
     """Per track and UTC day of the poll: popularity range as pages reported it, items and pages."""
-    items = it.explode_page_items(pages).where(
+    items = it.distinct_page_items(pages, "track_id", "popularity").where(
         F.col("track_id").isNotNull() & F.col("popularity").between(0, 100))
     return items.groupBy("track_id", utc_date("polled_at").alias("day")).agg(
         F.min("popularity").alias("min_popularity"), F.max("popularity").alias("max_popularity"),

@@ -33,6 +33,27 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return ranked.where(F.col("_nth") == 1).select(*PAGE_KEY, "items", "landed_at")
 
 
+# Where the fields that reports ask for stand in an item.
+ITEM_FIELDS = {
+    "played_at": "played_at", "track_id": "track.id", "popularity": "track.popularity", "artists": "track.artists",
+    "album_id": "track.album.id", "album_name": "track.album.name",
+}
+
+
+def with_item_fields(pages: DataFrame, *names: str) -> DataFrame:
+    """Pages whose items hold only the named fields, so that scans read and shuffles carry nothing else of them."""
+    fields = [F.col(f"items.{ITEM_FIELDS[name]}") for name in names]
+    types = [pages.select(field.alias("f")).schema["f"].dataType.elementType.simpleString() for field in fields]
+    shape = ", ".join(f"{name}: {kind}" for name, kind in zip(names, types))
+    return pages.select(*PAGE_KEY, "landed_at", F.arrays_zip(*fields).cast(f"array<struct<{shape}>>").alias("items"))
+
+
+def distinct_page_items(pages: DataFrame, *names: str) -> DataFrame:
+    """One row per item of each distinct page, with its page's key and the named fields only."""
+    return distinct_pages(with_item_fields(pages, *names)).select(*PAGE_KEY, F.explode("items").alias("item")) \
+        .select(*PAGE_KEY, "item.*")
+
+
 def explode_page_items(pages: DataFrame) -> DataFrame:
     """One row per item of each distinct page, in page order, with the fields a load reads.
 
@@ -191,7 +212,7 @@ def page_item_counts(pages: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame
     cutoff = lookback_cutoff("polled_at", hours)
     items = F.coalesce(F.col("items"), F.array())
     stale = F.filter(items, lambda it: parse_instant(it["played_at"]) < cutoff)
-    return distinct_pages(pages).select(
+    return distinct_pages(with_item_fields(pages, "played_at")).select(
         *PAGE_KEY,
         F.size(items).cast("long").alias("items"),
         F.size(stale).cast("long").alias("stale"),

@@ -19,6 +19,7 @@ written, because the anti-join would find nothing new once the write is done.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -34,6 +35,8 @@ from playlog.session import ensure_checkpoint_dir
 from playlog.sources.pages import parse_lines
 from playlog.sources.star import StarTables, scan_loaded_keys, stamp_inserted_at
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "table_name string, status string, appended bigint"
 
 
@@ -94,8 +97,8 @@ def run_batch(spark: SparkSession, pages: DataFrame, star: StarTables,
               options: LoadOptions | None = None) -> DataFrame:
     """The daily load over a batch of pages; returns ``(table_name, status, appended)``.
 
-    Every check runs before any write, in one job. If an error-level check fails
-    nothing is written (status ``rejected``); if no item survives the lookback
+    Every check runs before any write, in one job, and what it finds is logged. If an
+    error-level check fails nothing is written (status ``rejected``); if no item survives the lookback
     nothing is written (``empty``); otherwise unstored keys are appended
     (``loaded``).
     """
@@ -104,6 +107,10 @@ def run_batch(spark: SparkSession, pages: DataFrame, star: StarTables,
     batch = PageBatch(pages, options.hours, options.artist_name_from, options.page_cap).persist()
     try:
         report = quality.load_report(batch)
+        for row in report:
+            if row.violations:
+                log.log(logging.ERROR if row.severity == "error" else logging.WARNING, "%s in %s: check %s has %d violations",
+                        row.severity, row.table_name, row.check_name, row.violations)
         pages_row = next(r for r in report if r.check_name == "not_empty")
         if quality.failed_checks(report):
             status, counts = "rejected", {}

@@ -18,11 +18,10 @@ sys.path.insert(0, ROOT)
 # Spark's Python workers import the library from here too.
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-from playlog.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from playlog.session import build_session
     checkpoint = tempfile.mkdtemp(prefix="playlog-test-ckpt-")
     session = build_session("local[*]", "playlog-tests", 8, {
         "spark.checkpoint.dir": checkpoint,
