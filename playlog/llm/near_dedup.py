@@ -13,11 +13,14 @@ nothing). Two documents are linked when their sets overlap by at least
    four fifths share many such runs, sets that merely quote the same passage hardly
    any.
 3. Classes on a short list are all compared with each other. On a long list, which
-   a popular text with many edited copies makes, every class is compared with the
-   list's most connected class, and with those whose sketches go on alike for longest
-   after the shared run. So the work grows with the list and not its square.
+   a popular text with many edited copies makes, every class is first compared with the
+   list's most connected class only, which already groups most of them.
 4. The smallest values of the union of two sketches estimate the overlap. Pairs well
    below the threshold end here, all others are compared on their full sets.
+5. Where a long list still holds classes of different groups, all links between those
+   groups are searched. Sketches that pass step 4 share so many values that they also
+   share one of their rarest ones, so only classes that meet there are compared. Pairs
+   within a group, nearly all pairs of a long list, can't change the result.
 
 Repeated rows, repeated ids and null ids are allowed: rows are told apart by id and text.
 """
@@ -37,9 +40,6 @@ from playlog.llm.wordhash import Words, mix, text_words, window_hashes
 
 # Classes on a list up to this length are all compared with each other.
 SHORT_LIST = 16
-# On a longer list, a class meets so many of those that sort just before it, by so many further values of their sketches.
-NEAREST = 3
-FURTHER_VALUES = 16
 
 _SETS = "id long, text_hash long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
@@ -62,9 +62,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
     classes = stored(spark, sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min(first).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
     ).withColumn("node", F.monotonically_increasing_id()), "classes")
-    pairs = _likely_pairs(_listed_pairs(spark, classes), classes, percent, sketch_size)
-    links = _confirmed(stored(spark, pairs, "pairs"), classes, rows, words, percent)
-    roots = connected_components(spark, links)
+    lists = _lists(spark, classes)
+    pairs = stored(spark, _likely_pairs(_listed_pairs(lists), classes, percent, sketch_size), "pairs")
+    roots = connected_components(spark, _confirmed(pairs, classes, rows, words, percent))
+    between = _pairs_between_groups(spark, lists, classes, roots, percent, sketch_size).join(pairs, ["a", "b"], "left_anti")
+    between = stored(spark, _likely_pairs(between, classes, percent, sketch_size), "pairs")
+    if not between.isEmpty():
+        links = _confirmed(between, classes, rows, words, percent)
+        roots = connected_components(spark, roots.toDF("a", "b").union(links))
     grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     leaders = grouped.groupBy("root").agg(F.min("first").alias("leader"))
     named = grouped.join(leaders, "root").select("set_a", "set_b", "leader")
@@ -119,55 +124,78 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int, size: int) -> Iterator[
             names=["id", "text_hash", "n_shingles", "set_a", "set_b", "sketch"])
 
 
-def _listed_pairs(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """Pairs of classes that meet on an inverted list: all of a short list, those with the hub and the nearest of a long one.
+def _lists(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """The inverted lists with more than one class: ``run``, ``node`` and the list's ``length``.
 
     Two sets of 4 and 5 values can differ in the middle one, which leaves runs of
     two; sets that small are listed under those as well.
     """
     run = "xxhash64(sketch[i], sketch[i + 1], sketch[i + 2])"
-    listed = classes.where("n >= 4").select("node", F.posexplode(F.expr(
+    listed = classes.where("n >= 4").select("node", F.explode(F.expr(
         f"concat(if(n > 4 or size(sketch) > 4, transform(sequence(0, size(sketch) - 3), i -> {run}), array()),"
         " if(n <= 5, transform(sequence(0, size(sketch) - 2), i -> xxhash64(sketch[i], sketch[i + 1])), array()))",
-    )).alias("place", "run"))
+    )).alias("run"))
     lengths = listed.groupBy("run").agg(F.count("*").alias("length")).where("length > 1")
-    shared = stored(spark, listed.join(lengths, "run"), "lists")
-    short = shared.where(F.col("length") <= SHORT_LIST)
+    return stored(spark, listed.join(lengths, "run"), "lists")
+
+
+def _listed_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs of classes that meet on an inverted list: all of a short list, those with the hub of a long one."""
+    short = lists.where(F.col("length") <= SHORT_LIST)
     near = short.alias("x").join(short.alias("y"), "run").where("x.node < y.node").select("x.node", "y.node")
-    reach = shared.groupBy("node").agg(F.sum("length").alias("reach"))
-    long = shared.where(F.col("length") > SHORT_LIST)
+    reach = lists.groupBy("node").agg(F.sum("length").alias("reach"))
+    long = lists.where(F.col("length") > SHORT_LIST)
     hubs = long.join(reach, "node").groupBy("run").agg(F.max(F.struct("reach", "node"))["node"].alias("hub"))
     far = long.join(hubs, "run").where("node <> hub").select(F.least("node", "hub"), F.greatest("node", "hub"))
-    # A range sort brings like sketches together and splits a list of any length among tasks.
-    further = F.slice("sketch", F.col("place") + 4, FURTHER_VALUES).alias("further")
-    order = long.join(classes.select("node", "sketch"), "node").select("run", further, "node")
-    beside = (order.repartitionByRange("run", "further", "node").sortWithinPartitions("run", "further", "node")
-              .select("run", "node").mapInArrow(_beside, "a long, b long"))
-    return near.toDF("a", "b").union(far.toDF("a", "b")).union(beside).distinct()
+    return near.toDF("a", "b").union(far.toDF("a", "b")).distinct()
 
 
-def _beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each row with the few before it on the same list."""
-    run = node = np.zeros(0, np.int64)
-    for batch in batches:
-        run = np.concatenate([run[-NEAREST:], batch.column(0).to_numpy()])
-        node = np.concatenate([node[-NEAREST:], batch.column(1).to_numpy()])
-        for step in range(1, NEAREST + 1):
-            same = run[step:] == run[:-step]
-            a, b = node[step:][same], node[:-step][same]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+def _pairs_between_groups(spark: SparkSession, lists: DataFrame, classes: DataFrame, roots: DataFrame, percent: int,
+                          size: int) -> DataFrame:
+    """All pairs from different groups that share a long list and can pass :func:`_likely_pairs`.
+
+    Such a pair shares a known part of each sketch. With the values of all sketches in
+    one order, rare ones first, it then shares a value among the first of both.
+    """
+    grouped = (lists.where(F.col("length") > SHORT_LIST).join(roots, "node", "left")
+               .select("run", "node", F.coalesce("root", "node").alias("root")))
+    several = F.min("root") < F.max("root")
+    mixed = grouped.groupBy("run").agg(several.alias("mixed")).where("mixed")
+    # The nodes of groups that meet others somewhere.
+    open_nodes = grouped.join(mixed, "run", "left_semi").select("node", "root").distinct()
+    values = stored(spark, open_nodes.join(classes, "node").select(
+        "node", "root", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("value")), "values")
+    spread = values.groupBy("value").agg(F.count("*").alias("times"), several.alias("mixed"))
+    needed = F.greatest(F.ceil(F.lit(_least_share(percent, size)) * F.col("size")), F.lit(1))
+    first = F.slice(F.sort_array(F.collect_list(F.struct("times", "value", "mixed"))), 1, (F.col("size") - needed + 1).cast("int"))
+    rare = (values.join(spread, "value").groupBy("node", "root", "n", "size").agg(first.alias("first"))
+            .select("node", "root", "n", F.explode("first").alias("one")).where("one.mixed")
+            .select("node", "root", "n", "one.value"))
+    rare = stored(spark, rare, "rare-values")
+    # The largest group under a value is never held against itself.
+    largest = (rare.groupBy("value", "root").agg(F.count("*").alias("times"))
+               .groupBy("value").agg(F.max(F.struct("times", "root"))["root"].alias("largest")))
+    others = rare.join(largest, "value").where("root <> largest")
+    x, y = others.alias("x"), rare.alias("y")
+    return (x.join(y, "value").where("x.root <> y.root and (y.root = x.largest or x.node < y.node)")
+            .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
+def _least_share(percent: int, size: int) -> float:
+    """The part of a union sketch that two sets must share, five standard errors below the threshold."""
+    share = percent / 100
+    return share - 5 * (share * (1 - share) / size) ** 0.5
 
 
 def _likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
     """Drop pairs that their sizes exclude or whose union sketch lies five standard errors below the threshold."""
-    share = percent / 100
-    least = share - 5 * (share * (1 - share) / size) ** 0.5
     known = classes.select("node", "n", "sketch")
     both = (pairs.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, size)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    return both.where(shared >= least * F.least(F.lit(size), F.size(union))).select("a", "b")
+    return both.where(shared >= F.lit(_least_share(percent, size)) * F.least(F.lit(size), F.size(union))).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:

@@ -57,6 +57,14 @@ def test_groups_match_brute_force(spark, words):
     assert sum(r.representative for r in found) == len({(r.component_id) for r in found})
 
 
+def test_links_within_a_large_family_that_has_no_middle(spark):
+    """Made-up texts with one long passage in common: only two with the same first word are alike enough."""
+    passage = " ".join(f"w{i}" for i in range(11))
+    rows = [(i, f"first{i // 2} {passage} last{i}", None) for i in range(400)]
+    found = near_duplicates(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (None, text, "c"), (3, "other words here", "d"), (4, None, "e"), (5, "", "f")]
