@@ -1,9 +1,11 @@
 """Judge URLs by rules, and where no rule fits, by what labelled URLs of the same shape were.
 
-The paths of a host form a tree. A part that varies, because it has a digit or because
-its place has many different values, becomes a wildcard, so ``/en/825`` and ``/en/31``
-share the template ``/en/*``. Sibling templates whose labelled shares of blocked URLs don't
-differ beyond chance are merged. A template is rejected if its share of blocked URLs,
+The paths of a host form a tree. A part that varies, because it has a digit or because it
+is one of many page names in a folder, becomes a wildcard, so ``/en/825`` and ``/en/31``
+share the template ``/en/*``. Folders never share a template, however many there are, so
+labels of one say nothing about another that has none. Labelled templates are judged together
+with their siblings, and with the same place in the other folders where there are many, if
+their shares of blocked URLs don't differ beyond chance. They are rejected if that share,
 pulled towards one half by a few imagined labels, is still high. Templates without labels
 are allowed. Everything is a DataFrame operation: counts are taken per template before
 anything is shuffled, and URLs only meet the few templates that are rejected.
@@ -21,7 +23,7 @@ from playlog.llm.components import stored
 
 # Parts of a path that the tree tells apart; all further ones count as one wildcard.
 DEPTH = 3
-# A place in the tree with more different parts than this is a wildcard.
+# More page names than this in a folder are a wildcard; the labels of more folders than this are compared with each other.
 MOST_PARTS = 50
 IMAGINED_LABELS = 4.0
 LEAST_PURITY = 0.8
@@ -86,24 +88,32 @@ def judge_urls(spark: SparkSession, urls: DataFrame, rules: Sequence[Rule], *, u
 def rejected_shapes(spark: SparkSession, labelled: DataFrame) -> DataFrame:
     """The path shapes whose template is rejected, from rows of ``(host, shape, blocked)``, blocked being 1, 0 or null."""
     tree = labelled.groupBy("host", "shape").agg(F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"), F.count("blocked").alias("n"))
-    tree = stored(spark, tree.withColumn("template", F.col("shape")), "templates")
-    for level in range(DEPTH):
-        above, here = F.slice("template", 1, level), F.get("template", F.lit(level))
-        crowded = (tree.groupBy(F.col("host").alias("h"), above.alias("above")).agg(F.count_distinct(here).alias("parts"))
-                   .where(F.col("parts") > MOST_PARTS))
-        wild = F.concat(above, F.array(F.lit("*")), F.slice("template", level + 2, DEPTH))
-        tree = stored(spark, tree.join(crowded, (F.col("host") == F.col("h")) & (above == F.col("above")), "left").withColumn(
-            "template", F.when(F.col("parts").isNotNull() & here.isNotNull(), wild).otherwise(F.col("template")),
-        ).select("host", "shape", "bad", "n", "template"), "templates")
-    leaves = tree.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).where("n > 0")
-    # Leaves with the same parent are siblings; those near the siblings' common share are judged together.
-    leaves = leaves.withColumn("parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))))
-    family = leaves.groupBy("host", "parent").agg((F.sum("bad") / F.sum("n")).alias("share"))
+    tree = stored(spark, tree.withColumns({"folder": F.slice("shape", 1, F.size("shape") - 1), "page": F.element_at("shape", -1)}),
+                  "templates")
+    many = tree.groupBy("host", "folder").agg((F.count("*") > MOST_PARTS).alias("many"))
+    tree = tree.join(many, ["host", "folder"]).withColumn("page", F.when(F.col("many"), "*").otherwise(F.col("page")))
+    # Where a place has many folders, they form one family.
+    places = tree.select("host", "folder").distinct().select("host", "folder", F.posexplode("folder").alias("level", "part"))
+    places = places.withColumn("above", F.slice("folder", F.lit(1), F.col("level")))
+    crowded = places.groupBy("host", "above").agg((F.count_distinct("part") > MOST_PARTS).alias("crowded"))
+    part = F.struct("level", F.when(F.col("crowded"), "*").otherwise(F.col("part")).alias("part"))
+    families = places.join(crowded, ["host", "above"]).groupBy("host", "folder").agg(
+        F.sort_array(F.collect_list(part))["part"].alias("family"))
+    leaves = tree.groupBy("host", "folder", "page").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).where("n > 0")
+    leaves = leaves.join(families, ["host", "folder"], "left").withColumn("family", F.coalesce("family", "folder"))
+    # First the same page in all folders of a family is judged together, then all pages of the family.
+    leaves = _apart(leaves, ["host", "family", "page"], F.col("folder"), "alone")
+    pages = leaves.groupBy("host", "family", "page", "alone").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    pages = _apart(pages, ["host", "family"], F.concat(F.array("page"), "alone"), "own")
+    merged = pages.groupBy("host", "family", "own").agg(F.sum("bad").alias("all_bad"), F.sum("n").alias("all"))
+    pure = merged.where((F.col("all_bad") + IMAGINED_LABELS / 2) / (F.col("all") + IMAGINED_LABELS) >= LEAST_PURITY)
+    rejected = leaves.join(pages.join(pure, ["host", "family", "own"], "left_semi"), ["host", "family", "page", "alone"], "left_semi")
+    return tree.join(rejected, ["host", "folder", "page"], "left_semi").select("host", "shape")
+
+
+def _apart(rows: DataFrame, within: list[str], key: Column, name: str) -> DataFrame:
+    """Add ``key`` to rows whose share of blocked URLs differs from the common one beyond chance, an empty array to others."""
+    common = rows.groupBy(*within).agg((F.sum("bad") / F.sum("n")).alias("share"))
     spread = F.sqrt(F.greatest(F.col("share") * (1 - F.col("share")), F.lit(0.01)) / F.col("n"))
     apart = F.abs(F.col("bad") / F.col("n") - F.col("share")) > APART * spread
-    branches = leaves.join(family, ["host", "parent"]).withColumn("own", F.when(apart, F.col("template")))
-    merged = branches.groupBy("host", "parent", "own").agg(F.sum("bad").alias("all_bad"), F.sum("n").alias("all"))
-    pure = merged.where((F.col("all_bad") + IMAGINED_LABELS / 2) / (F.col("all") + IMAGINED_LABELS) >= LEAST_PURITY)
-    same = (F.col("b.host") == F.col("m.host")) & (F.col("b.parent") == F.col("m.parent")) & F.col("b.own").eqNullSafe(F.col("m.own"))
-    templates = branches.alias("b").join(pure.alias("m"), same, "left_semi").select("host", "template")
-    return tree.join(templates, ["host", "template"], "left_semi").select("host", "shape")
+    return rows.join(common, within).withColumn(name, F.when(apart, key).otherwise(F.array().cast("array<string>"))).drop("share")

@@ -38,6 +38,14 @@ def test_templates_learn_from_labels(spark):
                         ("many.example", "", "block")}
 
 
+def test_labels_of_a_folder_leave_unlabelled_ones_alone(spark):
+    letters = "abcdefghij"
+    rows = [(f"http://h.example/{x}{y}/{i}", True if x + y in ("aa", "ab") else None)
+            for x in letters for y in letters for i in range(8)]
+    judged = judge_urls(spark, spark.createDataFrame(rows, "url string, bad boolean"), [], blocked=F.col("bad")).collect()
+    assert {r.path.split("/")[1] for r in judged if r.verdict == "block"} == {"aa", "ab"}
+
+
 def test_shards_follow_weights_and_grow_into_the_new_one_only(spark):
     docs = spark.range(20000).withColumnRenamed("id", "doc_id")
     before = {r.doc_id: r.shard for r in assign_shards(docs, [1, 1, 2, 0]).collect()}
