@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from playlog.llm.components import stored
 
-# Parts of a path that the tree tells apart; all further ones count as one wildcard.
-DEPTH = 3
 # More page names than this in a folder are a wildcard; the labels of more folders than this are compared with each other.
 MOST_PARTS = 50
 IMAGINED_LABELS = 4.0
@@ -75,7 +73,7 @@ def judge_urls(spark: SparkSession, urls: DataFrame, rules: Sequence[Rule], *, u
         "rule": matching_rule(F.col("host"), F.col("path"), rules),
         "__ruled": matching_rule(F.col("host"), F.col("path"), rules, "verdict")})
     parts = F.split(F.regexp_replace("path", "^/", ""), "/")
-    shape = F.transform(F.slice(parts, 1, DEPTH), lambda part: F.when(part.rlike("[0-9]"), "*").otherwise(part))
+    shape = F.transform(parts, lambda part: F.when(part.rlike("[0-9]"), "*").otherwise(part))
     label = F.col("__ruled") == "block" if blocked is None else blocked
     rows = known.withColumns({"__shape": shape, "__blocked": label.cast("int")})
     rejected = rejected_shapes(spark, rows.select("host", F.col("__shape").alias("shape"), F.col("__blocked").alias("blocked")))

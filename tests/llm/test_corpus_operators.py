@@ -46,6 +46,12 @@ def test_labels_of_a_folder_leave_unlabelled_ones_alone(spark):
     assert {r.path.split("/")[1] for r in judged if r.verdict == "block"} == {"aa", "ab"}
 
 
+def test_deep_folders_are_told_apart(spark):
+    rows = [(f"http://h.example/2024/05/17/{part}/{i}", part == "casino") for part in ("casino", "news") for i in range(20)]
+    judged = judge_urls(spark, spark.createDataFrame(rows, "url string, bad boolean"), [], blocked=F.col("bad")).collect()
+    assert {(r.path.split("/")[4], r.verdict) for r in judged} == {("casino", "block"), ("news", "allow")}
+
+
 def test_shards_follow_weights_and_grow_into_the_new_one_only(spark):
     docs = spark.range(20000).withColumnRenamed("id", "doc_id")
     before = {r.doc_id: r.shard for r in assign_shards(docs, [1, 1, 2, 0]).collect()}
