@@ -166,7 +166,10 @@ def _pairs_between_groups(spark: SparkSession, lists: DataFrame, classes: DataFr
     values = stored(spark, open_nodes.join(classes, "node").select(
         "node", "root", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("value")), "values")
     spread = values.groupBy("value").agg(F.count("*").alias("times"), several.alias("mixed"))
-    needed = F.greatest(F.ceil(F.lit(_least_share(percent, size)) * F.col("size")), F.lit(1))
+    # Where no partner can have more values than a sketch holds, sketches are the sets themselves.
+    whole = 100 * F.col("n") <= percent * size
+    needed = F.when(whole, F.ceil(percent * F.col("n") / 100)).otherwise(
+        F.greatest(F.ceil(F.lit(_least_share(percent, size)) * F.col("size")), F.lit(1)))
     first = F.slice(F.sort_array(F.collect_list(F.struct("times", "value", "mixed"))), 1, (F.col("size") - needed + 1).cast("int"))
     rare = (values.join(spread, "value").groupBy("node", "root", "n", "size").agg(first.alias("first"))
             .select("node", "root", "n", F.explode("first").alias("one")).where("one.mixed")
@@ -189,13 +192,19 @@ def _least_share(percent: int, size: int) -> float:
 
 
 def _likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
-    """Drop pairs that their sizes exclude or whose union sketch lies five standard errors below the threshold."""
+    """Drop pairs that their sizes exclude or whose union sketch lies five standard errors below the threshold.
+
+    Sets that fit into their sketches are held against the threshold itself.
+    """
     known = classes.select("node", "n", "sketch")
     both = (pairs.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, size)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    return both.where(shared >= F.lit(_least_share(percent, size)) * F.least(F.lit(size), F.size(union))).select("a", "b")
+    alike = F.when(F.greatest("n_a", "n_b") <= size, 100 * F.size(F.array_intersect("sketch_a", "sketch_b"))
+                   >= percent * F.size(F.array_union("sketch_a", "sketch_b"))).otherwise(
+        shared >= F.lit(_least_share(percent, size)) * F.least(F.lit(size), F.size(union)))
+    return both.where(alike).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
