@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlog.functions import parse_instant
 from playlog.schemas import CORRUPT_COLUMN, PAGE, PAGE_JSON
 
 
-# A text field of an item that holds something else, in the type that a parsed value reports.
-NOT_TEXT = r"\b(played_at|id|name|web|release_date): (?!STRING|VOID)"
-
-
 def read_play_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed pages with the declared page schema (never an inferred one).
 
@@ -34,6 +33,26 @@ def page_row_summary(pages: DataFrame) -> DataFrame:
     return pages.select("listener_id", "polled_at", "landed_at", count.cast("int").alias("item_count"))
 
 
+def _with_open_texts(kind: T.DataType) -> T.DataType:
+    """The same type with every text left as whatever JSON value stands there."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_open_texts(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_open_texts(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _texts_hold_text(value: Column, kind: T.DataType) -> Column:
+    """True when all texts of a value read with :func:`_with_open_texts` are JSON strings, null or absent."""
+    if isinstance(kind, T.StructType):
+        return reduce(lambda a, b: a & b, [_texts_hold_text(value.getField(f.name), f.dataType) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.forall(value, lambda v: _texts_hold_text(v, kind.elementType)), F.lit(True))
+    if isinstance(kind, T.StringType):
+        return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+    return F.lit(True)
+
+
 def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     """Parse JSON text lines into pages with the declared schema.
 
@@ -45,19 +64,19 @@ def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
 
     ``from_json`` alone is lenient: it stops after the first object and turns a
     number into text. So the line must also parse as the only element of an array,
-    and no text field may hold anything else.
+    and no declared text field may hold anything else.
     """
     nonblank = lines.where(F.col(text).rlike(r"\S"))
     page = F.from_json(F.col(text), PAGE_JSON, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                                                 "columnNameOfCorruptRecord": CORRUPT_COLUMN})
     alone = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    out = nonblank.withColumns({"_page": page, "_alone": alone})
-    kinds = [F.schema_of_variant(F.try_variant_get("_alone", f"$[0].{name}", "variant")) for name in ("polled_at", "items")]
+    declared = T.StructType([field for field in PAGE_JSON if field.name != CORRUPT_COLUMN])
+    untyped = F.from_json(F.col(text), _with_open_texts(declared))
+    out = nonblank.withColumns({"_page": page, "_alone": alone, "_untyped": untyped})
     parsed = (F.col("_page").isNotNull() & F.col(f"_page.{CORRUPT_COLUMN}").isNull()
               & F.schema_of_variant("_alone").startswith("ARRAY<OBJECT<")
               & F.try_variant_get("_alone", "$[1]", "variant").isNull()
-              & F.coalesce(kinds[0].isin("STRING", "VOID"), F.lit(True))
-              & ~F.coalesce(kinds[1].rlike(NOT_TEXT), F.lit(False)))
+              & _texts_hold_text(F.col("_untyped"), declared))
     out = out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
     return out.select(
         *[c for c in lines.columns],

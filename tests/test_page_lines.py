@@ -42,6 +42,8 @@ def test_only_one_strict_object_parses(spark):
         GOOD + GOOD: False, GOOD + " garbage}": False, GOOD + "," + GOOD: False, GOOD.replace('"', "'"): False,
         GOOD.replace('"id": "T1"', '"id": 5'): False, GOOD.replace('"id": "A1"', '"id": {"x": 1}'): False,
         GOOD + "\r": True, "\t" + GOOD: True, "\t": None, "\r": None, GOOD.replace('"id": "T1"', '"id": null'): True,
+        GOOD.replace('"track": {', '"context": {"id": 5}, "device": {"name": 7}, "track": {"images": [{"id": 1}], '): True,
+        GOOD.replace('"items"', '"id": 5, "items"'): True, GOOD.replace('"2024-04-01T00:00:00.000Z"', "5"): False,
         "[" + GOOD + "]": False, "5": False, '{"listener_id": 4}': True, "{}": True,
     }
     lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(cases)], "file_name string, line_no int, value string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from playlog.plans.batch import ingest_page_lines
 from playlog.session import new_work_dir
 from playlog.sources.star import StarTables
-from tests.test_page_lines import GOOD, TRUNCATED
+from test_page_lines import GOOD, TRUNCATED
 
 
 def test_files_follow_dates_and_not_tasks(spark):
