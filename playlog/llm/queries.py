@@ -6,10 +6,14 @@ Each takes ``(spark, tables_dir)``; ``tables_dir`` holds ``documents``, ``labels
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.llm.byte_bpe import decode_ids, encode_texts
 from playlog.llm.decontamination import benchmark_overlaps
+from playlog.llm.hard_negatives import mine_hard_negatives
 from playlog.llm.html_text import extract_main_text
 from playlog.llm.language import fit_languages, identify_languages
 from playlog.llm.mixing import mix_sources
@@ -17,6 +21,7 @@ from playlog.llm.near_dedup import near_duplicates
 from playlog.llm.sharding import number_slots, rendezvous_shard
 from playlog.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from playlog.llm.url_filter import Rule, judge_urls
+from playlog.llm.whitening import fit_whitening, usable, whiten
 from playlog.tables import table_path
 
 SHARDS = 16
@@ -99,3 +104,50 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_languages(docs.where(fold(3) != 1))
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def token_round_trips(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens has every document, and what do its ids decode to?
+
+    ``vocabulary`` is a rank file, by default the one for many languages in the folder TOKENIZER_DIR.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(vocabulary, "rb") as file:
+        ranks = file.read()
+    encoded = encode_texts(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return decode_ids(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding along the directions that explain most of the variance, in standard deviations.
+
+    Entries are first rounded down to steps of 1/64, as whole numbers above a million. ``deviation`` is
+    the squared distance to the mean times the squared number of rows, in whole numbers.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("long") + 1_000_000)
+    rows = read(spark, tables_dir, "embeddings").where(usable("embedding")).select("vec_id", steps.alias("x"))
+    fitted = fit_whitening(rows, "x", components)
+    sums = rows.where(F.size("x") == len(fitted.mean)).select(F.posexplode("x")).groupBy("pos").agg(F.sum("col").alias("sum"))
+    sums = F.array(*[F.lit(row["sum"]).cast("long") for row in sums.orderBy("pos").collect()]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, total: (fitted.rows * x - total) * (fitted.rows * x - total))
+    explained = F.lit(fitted.explained.tolist()).cast("array<double>")
+    return (whiten(rows, fitted, "x").where(F.col("whitened").isNotNull())
+            .select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"),
+                    F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(fitted.identity_error).alias("identity_error")))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hard negatives of every hundredth embedding, on entries rounded down to steps of 1/256.
+
+    Every seventh row is moved to the next of the ten labels first, so that some labels are wrong.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, tables_dir, "embeddings").where(usable("embedding")).select(
+        "vec_id", moved.alias("label"), F.transform("embedding", lambda c: F.floor(256 * c.cast("double"))).alias("steps"))
+    found = mine_hard_negatives(spark, rows, F.col("vec_id") % 100 == 0, id_col="vec_id", vector_col="steps")
+    return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
