@@ -25,6 +25,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache, partial
 
@@ -41,10 +42,12 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 START = -1
 # The rank of pairs that don't merge.
 NEVER = float("inf")
-# What a worker remembers: states of the transducer, and twice so many encodings of pieces up to a length.
-MOST_STATES = 1 << 18
-MOST_PIECES = 1 << 17
+# What a worker remembers: states of the transducer, and the encodings of pieces up to a length.
+MOST_STATES = 1 << 16
+MOST_PIECES = 1 << 18
 REMEMBERED_CHARS = 32
+# Text cut into pieces at once; a longer single text is still cut whole.
+GROUP_CHARS = 1 << 22
 # Token ids handed to the decoder at once.
 CHUNK = 1 << 14
 
@@ -54,7 +57,7 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = Tokens({rank: token for token, rank in ranks.items()})
         self.stay_apart = lru_cache(maxsize=1 << 18)(self._stay_apart)
 
     @classmethod
@@ -117,24 +120,21 @@ class Transducer:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.branches: dict[int, int] = {}
-        self.token_at: list[int | None] = [None]
+        nodes: dict[int, int] = {}
+        token_at: dict[int, int] = {}
         for token, rank in vocabulary.ranks.items():
             node = 0
             for byte in token:
-                node = self.branches.setdefault(node << 8 | byte, len(self.token_at))
-                if node == len(self.token_at):
-                    self.token_at.append(None)
-            self.token_at[node] = rank
-        # No token goes on from here.
-        self.leaves = set(range(len(self.token_at))) - {branch >> 8 for branch in self.branches}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.older_pieces: dict[str, tuple[int, ...]] = {}
+                node = nodes.setdefault(node << 8 | byte, len(nodes) + 1)
+            token_at[node] = rank
+        inner = {branch >> 8 for branch in nodes}
+        # From a node and a byte to the next node, or none where no token goes on, and the token that ends there.
+        self.branches = {branch: (node if node in inner else None, token_at.get(node)) for branch, node in nodes.items()}
         # The threads of every state, the number of every state, and from a state's number and a
         # byte to the next state and the tokens emitted on the way.
         self.threads: list[tuple] = []
         self.numbers: dict[tuple, int] = {}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, tuple[int, bytes]] = {}
         self._number(((0, (START,)),))
 
     def _number(self, threads: tuple) -> int:
@@ -143,70 +143,99 @@ class Transducer:
             self.threads.append(threads)
         return number
 
-    def _advance(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _advance(self, state: int, byte: int) -> tuple[int, bytes]:
         alive, encoded = [], None
+        branches, stay_apart = self.branches, self.vocabulary.stay_apart
         for node, tokens in self.threads[state]:
-            node = self.branches.get(node << 8 | byte)
-            if node is None:
+            if (branch := branches.get(node << 8 | byte)) is None:
                 continue
-            if node not in self.leaves:
+            node, token = branch
+            if node is not None:
                 alive.append((node, tokens))
-            if encoded is None and (token := self.token_at[node]) is not None \
-                    and self.vocabulary.stay_apart(tokens[-1], token):
+            if token is not None and encoded is None and stay_apart(tokens[-1], token):
                 encoded = (*tokens, token)
         alive.append((0, encoded))
         # The first thread covers the fewest bytes, so its tokens are never the beginning of another's.
-        first, shared = alive[0][1], 1
-        while shared < len(first) and all(tokens[shared] == first[shared] for _, tokens in alive):
+        first, shared, emitted = alive[0][1], 1, b""
+        while shared < len(first) and all([tokens[shared] == first[shared] for _, tokens in alive]):
             shared += 1
-        threads = tuple((node, tokens[shared - 1:]) for node, tokens in alive)
+        if shared > 1:
+            alive = [(node, tokens[shared - 1:]) for node, tokens in alive]
+            emitted = packed(first[1:shared])
+        threads = tuple(alive)
         if len(self.threads) < MOST_STATES:
-            move = self.moves[state << 8 | byte] = self._number(threads), first[1:shared]
+            move = self.moves[state << 8 | byte] = self._number(threads), emitted
             return move
         start = self.threads[0]
         for table in (self.threads, self.numbers, self.moves):
             table.clear()
         self._number(start)
-        return self._number(threads), first[1:shared]
+        return self._number(threads), emitted
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def encode_piece(self, piece: bytes) -> bytes:
+        """The ids of a piece as packed 32-bit integers."""
         if (token := self.vocabulary.ranks.get(piece)) is not None:  # also one that no merges lead to
-            return (token,)
-        ids: list[int] = []
+            return packed((token,))
+        ids = b""
         state, moves = 0, self.moves
         for byte in piece:
             state, emitted = moves.get(state << 8 | byte) or self._advance(state, byte)
             if emitted:
                 ids += emitted
-        return (*ids, *self.threads[state][-1][1][1:])
-
-    def encode(self, pieces: Iterable[str]) -> list[int]:
-        """Encode pieces one after the other. Recent short pieces are looked up, in two generations."""
-        ids: list[int] = []
-        for piece in pieces:
-            found = self.pieces.get(piece)
-            if found is None:
-                found = self.older_pieces.get(piece) or self.encode_piece(piece.encode())
-                if len(piece) <= REMEMBERED_CHARS:
-                    if len(self.pieces) >= MOST_PIECES:
-                        self.older_pieces, self.pieces = self.pieces, {}
-                    self.pieces[piece] = found
-            ids += found
+        return ids + packed(self.threads[state][-1][1][1:])
+
+
+class Encodings(dict):
+    """The packed ids of every piece; short pieces are remembered in two generations."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.machine = Transducer(vocabulary)
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or self.machine.encode_piece(piece.encode())
+        if len(piece) <= REMEMBERED_CHARS:
+            self[piece] = ids
         return ids
 
+    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Encode texts that are cut into pieces."""
+        if len(self) >= MOST_PIECES:
+            self.older = dict(self)
+            self.clear()
+        # In sorted order, pieces with a common beginning share the states that were just built.
+        for piece in sorted(set().union(*texts).difference(self)):
+            self[piece]
+        return [np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32) for pieces in texts]
+
+
+def packed(ids: tuple[int, ...]) -> bytes:
+    return struct.pack(f"={len(ids)}i", *ids)
+
 
-def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) -> Iterator[str]:
-    """Turn chunks of ids into text as they come. Bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
+class Tokens(dict):
+    """The bytes of every id; none for ids that the vocabulary lacks."""
+
+    def __missing__(self, token: int) -> bytes:
+        return b""
+
+
+def decode_stream(chunks: Iterable[Iterable[int]], tokens: Tokens) -> Iterator[str]:
+    """Turn chunks of ids into text as they come. Bytes that are no UTF-8 become U+FFFD."""
     utf8 = codecs.getincrementaldecoder("utf-8")(errors="replace")
     for chunk in chunks:
-        yield utf8.decode(b"".join(tokens.get(i, b"") for i in chunk))
+        yield utf8.decode(b"".join(map(tokens.__getitem__, chunk)))
     yield utf8.decode(b"", final=True)
 
 
+# Kept by every worker process from task to task.
+_vocabulary = lru_cache(maxsize=2)(Vocabulary.parse)
+
+
 @lru_cache(maxsize=2)
-def _transducer(rank_file: bytes) -> Transducer:
-    """One transducer for each worker process, kept from task to task."""
-    return Transducer(Vocabulary.parse(rank_file))
+def _encodings(rank_file: bytes) -> Encodings:
+    return Encodings(_vocabulary(rank_file))
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, *, text_col: str = "text", ids_col: str = "token_ids",
@@ -237,14 +266,28 @@ def _with_column(docs: DataFrame, name: str, kind: str):
     return docs.limit(0).select("*", F.lit(None).cast(kind).alias(name)).schema
 
 
+def text_groups(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column in groups of some size, so that their pieces fit into memory. Null reads as empty."""
+    group, chars = [], 0
+    for text in column:
+        group.append(text.as_py() or "")
+        chars += len(group[-1])
+        if chars > GROUP_CHARS:
+            yield group
+            group, chars = [], 0
+    yield group
+
+
 def _encode(batches: Iterator[pa.RecordBatch], rank_file: bytes, text_at: int, ids_col: str,
             pattern: str) -> Iterator[pa.RecordBatch]:
     split = regex.compile(pattern).findall
-    encode = _transducer(rank_file).encode
+    encodings = _encodings(rank_file)
     for batch in batches:
         gc.disable()  # the large tables hold no cycles, and looking for some takes a quarter of the time
         try:
-            ids = [np.array(encode(split(text.as_py() or "")), np.int32) for text in batch.column(text_at)]
+            ids: list[np.ndarray] = []
+            for some in text_groups(batch.column(text_at)):
+                ids += encodings.encode([split(text) for text in some])
         finally:
             gc.enable()
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -253,10 +296,11 @@ def _encode(batches: Iterator[pa.RecordBatch], rank_file: bytes, text_at: int, i
 
 
 def _decode(batches: Iterator[pa.RecordBatch], rank_file: bytes, ids_at: int, text_col: str) -> Iterator[pa.RecordBatch]:
-    tokens = _transducer(rank_file).vocabulary.tokens
+    tokens = _vocabulary(rank_file).tokens
     for batch in batches:
         texts = []
         for row in batch.column(ids_at):
-            ids = row.as_py() or ()
-            texts.append("".join(decode_stream((ids[i:i + CHUNK] for i in range(0, len(ids), CHUNK)), tokens)))
+            ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else ()
+            chunks = (ids[i:i + CHUNK].tolist() for i in range(0, len(ids), CHUNK))
+            texts.append("".join(decode_stream(chunks, tokens)))
         yield batch.append_column(text_col, pa.array(texts, pa.string()))

@@ -133,9 +133,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str, components: int =
     sums = F.array(*[F.lit(row["sum"]).cast("long") for row in sums.orderBy("pos").collect()]).cast("array<long>")
     apart = F.zip_with("x", sums, lambda x, total: (fitted.rows * x - total) * (fitted.rows * x - total))
     explained = F.lit(fitted.explained.tolist()).cast("array<double>")
-    return (whiten(rows, fitted, "x").where(F.col("whitened").isNotNull())
-            .select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"),
-                    F.posexplode("whitened").alias("at", "whitened"))
+    rows = rows.where(F.size("x") == len(fitted.mean)).withColumn(
+        "deviation", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b))
+    return (whiten(rows, fitted, "x").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation",
                     "whitened", F.get(explained, F.col("at")).alias("explained"),
                     F.lit(fitted.identity_error).alias("identity_error")))

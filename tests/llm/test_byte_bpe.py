@@ -8,7 +8,7 @@ import random
 import pytest
 
 from playlog.llm import byte_bpe
-from playlog.llm.byte_bpe import Transducer, Vocabulary, decode_ids, decode_stream, encode_texts
+from playlog.llm.byte_bpe import Tokens, Transducer, Vocabulary, decode_ids, decode_stream, encode_texts, packed
 
 # A made-up vocabulary: all bytes, then a few merges. None leads to "here" and "there".
 MERGED = [b"th", b"he", b"the", b"in", b"ing", b"aa", b"aaaa", "é".encode(), b" t", b" the", b"er", b"here", b"there"]
@@ -34,12 +34,12 @@ def test_pieces_match_the_merge_loop_also_when_states_are_forgotten(monkeypatch)
     for most in (byte_bpe.MOST_STATES, 20):
         monkeypatch.setattr(byte_bpe, "MOST_STATES", most)
         machine = Transducer(Vocabulary(RANKS))
-        assert all(machine.encode_piece(piece) == merge_plainly(piece) for piece in pieces)
+        assert all(machine.encode_piece(piece) == packed(merge_plainly(piece)) for piece in pieces)
         assert len(machine.threads) <= most + 1
 
 
 def test_an_endless_word_takes_linear_time():
-    assert len(Transducer(Vocabulary(RANKS)).encode_piece(b"a" * 1_000_000)) == 250_000
+    assert len(Transducer(Vocabulary(RANKS)).encode_piece(b"a" * 1_000_000)) == 4 * 250_000
 
 
 def test_documents_match_tiktoken(spark):
@@ -60,7 +60,7 @@ def test_documents_match_tiktoken(spark):
 
 
 def test_decoding_carries_characters_across_chunks_and_marks_broken_ones():
-    tokens = {i: bytes([i]) for i in range(256)}
+    tokens = Tokens({i: bytes([i]) for i in range(256)})
     text = "aé漢😀"
     assert "".join(decode_stream(([byte] for byte in text.encode()), tokens)) == text
     assert "".join(decode_stream([[0xF0, 0x9F], [], [65, 999]], tokens)) == "�A"
