@@ -18,9 +18,12 @@ nothing). Two documents are linked when their sets overlap by at least
 4. The smallest values of the union of two sketches estimate the overlap. Pairs well
    below the threshold end here, all others are compared on their full sets.
 5. Where a long list still holds classes of different groups, all links between those
-   groups are searched. Sketches that pass step 4 share so many values that they also
-   share one of their rarest ones, so only classes that meet there are compared. Pairs
-   within a group, nearly all pairs of a long list, can't change the result.
+   groups are searched; pairs within a group can't change the result. Classes that the
+   estimate of step 4 connects form a family, such as all edited copies of one text.
+   Within a family, classes are described by how they differ from its typical set, see
+   :mod:`playlog.llm.families`. Between families, sketches that pass step 4 share so many
+   values that they also share one of their rarest ones, so only classes that meet there
+   are compared.
 
 Repeated rows, repeated ids and null ids are allowed: rows are told apart by id and text.
 """
@@ -36,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.components import connected_components, stored
+from playlog.llm.families import links_within_families, meeting_pairs, open_members
 from playlog.llm.wordhash import Words, mix, text_words, window_hashes
 
 # Classes on a list up to this length are all compared with each other.
@@ -65,11 +69,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
     lists = _lists(spark, classes)
     pairs = stored(spark, _likely_pairs(_listed_pairs(lists), classes, percent, sketch_size), "pairs")
     roots = connected_components(spark, _confirmed(pairs, classes, rows, words, percent))
-    between = _pairs_between_groups(spark, lists, classes, roots, percent, sketch_size).join(pairs, ["a", "b"], "left_anti")
+    families = connected_components(spark, pairs).withColumnRenamed("root", "family")
+    members = open_members(lists.where(F.col("length") > SHORT_LIST), roots, families)
+    texts = _texts_of(classes, rows, members).join(members, "node")
+    sets_of_members = texts.mapInArrow(partial(_full_sets, words=words), "node long, root long, family long, shingles array<long>")
+    within = links_within_families(spark, stored(spark, sets_of_members, "families"), percent)
+    between = _pairs_between_families(spark, lists, classes, families, percent, sketch_size)
     between = stored(spark, _likely_pairs(between, classes, percent, sketch_size), "pairs")
-    if not between.isEmpty():
-        links = _confirmed(between, classes, rows, words, percent)
-        roots = connected_components(spark, roots.toDF("a", "b").union(links))
+    links = within.union(_confirmed(between, classes, rows, words, percent))
+    roots = connected_components(spark, roots.toDF("a", "b").union(links))
     grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     leaders = grouped.groupBy("root").agg(F.min("first").alias("leader"))
     named = grouped.join(leaders, "root").select("set_a", "set_b", "leader")
@@ -150,18 +158,18 @@ def _listed_pairs(lists: DataFrame) -> DataFrame:
     return near.toDF("a", "b").union(far.toDF("a", "b")).distinct()
 
 
-def _pairs_between_groups(spark: SparkSession, lists: DataFrame, classes: DataFrame, roots: DataFrame, percent: int,
-                          size: int) -> DataFrame:
-    """All pairs from different groups that share a long list and can pass :func:`_likely_pairs`.
+def _pairs_between_families(spark: SparkSession, lists: DataFrame, classes: DataFrame, families: DataFrame, percent: int,
+                            size: int) -> DataFrame:
+    """All pairs from different families that share a long list and can pass :func:`_likely_pairs`.
 
     Such a pair shares a known part of each sketch. With the values of all sketches in
     one order, rare ones first, it then shares a value among the first of both.
     """
-    grouped = (lists.where(F.col("length") > SHORT_LIST).join(roots, "node", "left")
-               .select("run", "node", F.coalesce("root", "node").alias("root")))
+    grouped = (lists.where(F.col("length") > SHORT_LIST).join(families, "node", "left")
+               .select("run", "node", F.coalesce("family", "node").alias("root")))
     several = F.min("root") < F.max("root")
     mixed = grouped.groupBy("run").agg(several.alias("mixed")).where("mixed")
-    # The nodes of groups that meet others somewhere.
+    # The nodes of families that meet others somewhere.
     open_nodes = grouped.join(mixed, "run", "left_semi").select("node", "root").distinct()
     values = stored(spark, open_nodes.join(classes, "node").select(
         "node", "root", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("value")), "values")
@@ -175,12 +183,7 @@ def _pairs_between_groups(spark: SparkSession, lists: DataFrame, classes: DataFr
             .select("node", "root", "n", F.explode("first").alias("one")).where("one.mixed")
             .select("node", "root", "n", "one.value"))
     rare = stored(spark, rare, "rare-values")
-    # The largest group under a value is never held against itself.
-    largest = (rare.groupBy("value", "root").agg(F.count("*").alias("times"))
-               .groupBy("value").agg(F.max(F.struct("times", "root"))["root"].alias("largest")))
-    others = rare.join(largest, "value").where("root <> largest")
-    x, y = others.alias("x"), rare.alias("y")
-    return (x.join(y, "value").where("x.root <> y.root and (y.root = x.largest or x.node < y.node)")
+    return (meeting_pairs(rare, ["value"])
             .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
@@ -209,14 +212,27 @@ def _likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int, size: int)
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs whose full sets overlap enough, computed from one text of each class."""
-    nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
-    wanted = classes.join(nodes, "node").select("node", "first.id", "first.text_hash")
-    same = F.col("w.text_hash").eqNullSafe(F.col("r.text_hash")) & F.col("w.id").eqNullSafe(F.col("r.id"))
-    texts = rows.alias("r").join(wanted.alias("w"), same).select("node", "text").dropDuplicates(["node"])
+    texts = _texts_of(classes, rows, pairs.select("a").union(pairs.select("b")).distinct().toDF("node"))
     compared = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
     return compared.mapInArrow(partial(_overlapping, words=words, percent=percent), "a long, b long")
 
 
+def _texts_of(classes: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text of every given class."""
+    wanted = classes.join(nodes, "node", "left_semi").select("node", "first.id", "first.text_hash")
+    same = F.col("w.text_hash").eqNullSafe(F.col("r.text_hash")) & F.col("w.id").eqNullSafe(F.col("r.id"))
+    return rows.alias("r").join(wanted.alias("w"), same).select("node", "text").dropDuplicates(["node"])
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s for _, found in text_words(batch.column("text")) for s in shingle_sets(found, words)]
+        ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets or [np.zeros(0, np.int64)])))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("root"), batch.column("family"), lists],
+                                         names=["node", "root", "family", "shingles"])
+
+
 def _overlapping(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = np.zeros(batch.num_rows, dtype=bool)
