@@ -27,7 +27,7 @@ import codecs
 import gc
 import struct
 from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +42,10 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 START = -1
 # The rank of pairs that don't merge.
 NEVER = float("inf")
-# What a worker remembers: states of the transducer, and the encodings of pieces up to a length.
-MOST_STATES = 1 << 16
-MOST_PIECES = 1 << 18
+# What a worker remembers: states of the transducer, pairs of tokens, and the encodings of pieces up to a length.
+MOST_STATES = 1 << 15
+MOST_BORDERS = 1 << 17
+MOST_PIECES = 1 << 17
 REMEMBERED_CHARS = 32
 # Text cut into pieces at once; a longer single text is still cut whole.
 GROUP_CHARS = 1 << 22
@@ -58,7 +59,8 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = Tokens({rank: token for token, rank in ranks.items()})
-        self.stay_apart = lru_cache(maxsize=1 << 18)(self._stay_apart)
+        self.stay_apart = lru_cache(maxsize=MOST_BORDERS)(self._stay_apart)
+        self.edge = lru_cache(maxsize=MOST_BORDERS // 8)(self._edge)
 
     @classmethod
     def parse(cls, rank_file: bytes) -> Vocabulary:
@@ -68,8 +70,7 @@ class Vocabulary:
             raise ValueError(f"the vocabulary lacks {len(missing)} single bytes")
         return cls(ranks)
 
-    @cache
-    def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+    def _edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
         """The parts that stand at the first (0) or last (-1) place while a token's bytes merge.
 
         Each comes with the rank that ends its time there; the token itself stays for ever. The list is

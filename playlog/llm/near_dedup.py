@@ -19,7 +19,7 @@ nothing). Two documents are linked when their sets overlap by at least
    below the threshold end here, all others are compared on their full sets.
 5. Where a long list still holds classes of different groups, all links between those
    groups are searched; pairs within a group can't change the result. Classes that the
-   estimate of step 4 connects form a family, such as all edited copies of one text.
+   estimate of step 4 puts near each other form a family, such as all edited copies of one text.
    Within a family, classes are described by how they differ from its typical set, see
    :mod:`playlog.llm.families`. Between families, sketches that pass step 4 share so many
    values that they also share one of their rarest ones, so only classes that meet there
@@ -44,6 +44,8 @@ from playlog.llm.wordhash import Words, mix, text_words, window_hashes
 
 # Classes on a list up to this length are all compared with each other.
 SHORT_LIST = 16
+# Classes whose estimated overlap reaches this belong to one family.
+FAMILY_SHARE = 0.25
 
 _SETS = "id long, text_hash long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
@@ -67,9 +69,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_
         F.min(first).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
     ).withColumn("node", F.monotonically_increasing_id()), "classes")
     lists = _lists(spark, classes)
-    pairs = stored(spark, _likely_pairs(_listed_pairs(lists), classes, percent, sketch_size), "pairs")
-    roots = connected_components(spark, _confirmed(pairs, classes, rows, words, percent))
-    families = connected_components(spark, pairs).withColumnRenamed("root", "family")
+    akin = stored(spark, _estimated(_listed_pairs(lists), classes, percent, sketch_size, FAMILY_SHARE), "pairs")
+    roots = connected_components(spark, _confirmed(akin.where("likely"), classes, rows, words, percent))
+    families = connected_components(spark, akin).withColumnRenamed("root", "family")
     members = open_members(lists.where(F.col("length") > SHORT_LIST), roots, families)
     texts = _texts_of(classes, rows, members).join(members, "node")
     sets_of_members = texts.mapInArrow(partial(_full_sets, words=words), "node long, root long, family long, shingles array<long>")
@@ -195,19 +197,27 @@ def _least_share(percent: int, size: int) -> float:
 
 
 def _likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
-    """Drop pairs that their sizes exclude or whose union sketch lies five standard errors below the threshold.
+    """Drop pairs that their sizes exclude or whose union sketch lies five standard errors below the threshold."""
+    return _estimated(pairs, classes, percent, size).select("a", "b")
+
+
+def _estimated(pairs: DataFrame, classes: DataFrame, percent: int, size: int, least: float | None = None) -> DataFrame:
+    """Pairs that can reach the threshold, as ``likely``, and those whose estimated overlap is at least ``least``.
 
     Sets that fit into their sketches are held against the threshold itself.
     """
     known = classes.select("node", "n", "sketch")
-    both = (pairs.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
-            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    both = pairs.join(known.toDF("a", "n_a", "sketch_a"), "a").join(known.toDF("b", "n_b", "sketch_b"), "b")
+    sizes_fit = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, size)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
     alike = F.when(F.greatest("n_a", "n_b") <= size, 100 * F.size(F.array_intersect("sketch_a", "sketch_b"))
                    >= percent * F.size(F.array_union("sketch_a", "sketch_b"))).otherwise(
         shared >= F.lit(_least_share(percent, size)) * F.least(F.lit(size), F.size(union)))
-    return both.where(alike).select("a", "b")
+    if least is None:
+        return both.where(sizes_fit).where(alike).select("a", "b", F.lit(True).alias("likely"))
+    found = both.select("a", "b", (sizes_fit & alike).alias("likely"), (shared >= least * F.size(union)).alias("near"))
+    return found.where("likely or near").drop("near")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:

@@ -65,6 +65,24 @@ def test_links_within_a_large_family_that_has_no_middle(spark):
     assert {r.id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
 
 
+def test_a_family_whose_original_is_missing(spark):
+    """Made-up copies of one text, most less than 80 percent alike, with a few copies of copies among them."""
+    random.seed(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for at in range(250):
+        source = texts[random.randrange(len(texts))].split() if at % 12 == 11 else base
+        edited = list(source)
+        for _ in range(random.choice([1, 2]) if at % 12 == 11 else random.randint(4, 9)):
+            edited[random.randrange(150)] = f"edit{random.randrange(10_000)}"
+        texts.append(" ".join(edited))
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    found = near_duplicates(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    want = brute_force(rows, 5)
+    assert len({component for _, _, component in want}) > 50
+    assert sorted((r.id, r.n_shingles, r.component_id) for r in found) == want
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (None, text, "c"), (3, "other words here", "d"), (4, None, "e"), (5, "", "f")]
