@@ -71,3 +71,19 @@ def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_n_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ls.latest_n_plays(_plays(spark, tables_dir), read_table(spark, tables_dir, "polls"))
+
+
+def poll_frequency_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ls.poll_frequency_plan(*(read_table(spark, tables_dir, t) for t in ("plays", "play_pages")))
+
+
+def guest_artist_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ls.guest_artist_plays(read_table(spark, tables_dir, "play_pages"))
+
+
+def popularity_drift_on_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ls.popularity_drift_on_load(*(read_table(spark, tables_dir, t) for t in ("plays", "play_pages")))
+
+
+def listener_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ls.listener_churn(*(read_table(spark, tables_dir, t) for t in ("polls", "play_pages")))

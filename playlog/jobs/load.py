@@ -9,7 +9,7 @@ from playlog import functions as fn
 from playlog.functions import parse_instant, to_wall_clock, wall_clock_text
 from playlog.operators import dedup, items as it, quality
 from playlog.operators.batch import PageBatch, with_item_faults
-from playlog.plans import batch as plans
+from playlog.plans import batch as plans, repair
 from playlog.schemas import ALBUMS, ITEM_KEY, STAR_KEYS
 from playlog.session import new_work_dir
 from playlog.sources.pages import line_summary, page_row_summary, parse_lines
@@ -273,3 +273,28 @@ def repair_missing_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     star.append("artists", rows)
     return rows
 
+
+def explain_refused_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily load of every page with its check report, which names the check that refused it."""
+    star = working_star(spark, tables_dir, "explain-load")
+    return plans.explain_load(spark, _pages(spark, tables_dir), star, f"{new_work_dir(spark, 'load-reports')}/checks",
+                              plans.LoadOptions(load_time=JOB_LOAD_TIME))
+
+
+def repair_stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored plays with one row per key; albums and artists are repaired too, all in a folder of their own."""
+    star = working_star(spark, tables_dir, "repair-keys")
+    return repair.repair_stored_keys(star, f"{new_work_dir(spark, 'key-conflicts')}/conflicts")
+
+
+def repair_artist_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored artists under the names that pages give them, in a folder of their own."""
+    return repair.repair_artist_names(working_star(spark, tables_dir, "repair-names"), _pages(spark, tables_dir))
+
+
+def recover_missed_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all accepted pages, then recover the plays that this load missed."""
+    star = working_star(spark, tables_dir, "recover-plays")
+    options = plans.LoadOptions(load_time=JOB_LOAD_TIME)
+    plans.load_valid_pages(spark, _pages(spark, tables_dir), star, options)
+    return repair.recover_missed_plays(star, _pages(spark, tables_dir), options)

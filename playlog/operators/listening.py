@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.functions import to_wall_clock, wall_clock_to_instant
+from playlog.functions import lookback_cutoff, parse_instant, to_wall_clock, utc_date, wall_clock_to_instant
+from playlog.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND
 from playlog.operators.dedup import first_row_per_key
+from playlog.operators.items import distinct_page_items, distinct_pages, with_item_fields
 from playlog.operators.sequence import running_count, runs, sessionize
+from playlog.schemas import PAGE_KEY
 
 SESSION_GAP_MINUTES = 30
 PLAY_COLUMNS = ["track_name", "popularity", "track_id", "album_id", "artist_id", "date_time_inserted", "play_date"]
@@ -276,3 +279,89 @@ def latest_n_plays(plays: DataFrame, polls: DataFrame) -> DataFrame:
     joined = poll_buckets.join(numbered_plays, ["listener_id", "bucket"])
     return joined.where(F.col("r").between(F.col("lo"), F.col("c"))).select(
         "poll_id", (F.col("c") - F.col("r") + 1).cast("int").alias("rank"), "timestamp_id", "track_id")
+
+
+def poll_frequency_plan(plays: DataFrame, pages: DataFrame, page_cap: int = 50, hours: int = 24) -> DataFrame:
+    """How often each listener must be polled so that a page of ``page_cap`` plays never loses one.
+
+    A play is lost when ``page_cap`` later plays push it off the page before the next poll. Plays are numbered in
+    time order by a two-level running count, so each meets the play ``page_cap`` places later in an equi-join,
+    across days, and no listener is sorted in one task.
+    """
+    stored = plays.select("listener_id", wall_clock_to_instant("timestamp_id").alias("t"))
+    shown = distinct_page_items(pages, "played_at").select("listener_id", parse_instant("played_at").alias("t"))
+    known = stored.union(shown).where("listener_id is not null and t is not null").distinct()
+    numbered = running_count(known.withColumn("_day", utc_date("t")), "listener_id", "_day", ["t"], F.lit(True), "r") \
+        .select("listener_id", "r", F.unix_micros("t").alias("at"))
+    later = numbered.select("listener_id", (F.col("r") - page_cap).alias("r"), F.col("at").alias("pushed_off"))
+    per = numbered.join(later, ["listener_id", "r"], "left").groupBy("listener_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.min(F.col("pushed_off") - F.col("at")).alias("tightest"))
+    return per.select(
+        "listener_id", "plays", F.floor(F.col("tightest") / MICROS_PER_SECOND).cast("long").alias("tightest_seconds"),
+        F.coalesce(F.expr(f"({hours * MICROS_PER_HOUR}L + tightest - 1) div tightest"), F.lit(1)).cast("long").alias("polls_per_day"))
+
+
+def guest_artist_plays(pages: DataFrame) -> DataFrame:
+    """Plays of each artist as the first on a track and as a guest; the star tables keep only the first.
+
+    A play takes its artists from the first item that lists any, by poll time and position.
+    """
+    items = distinct_pages(with_item_fields(pages, "played_at", "artists")).select(*PAGE_KEY, F.posexplode("items").alias("pos", "item"))
+    listed = items.select(*PAGE_KEY, "pos", parse_instant("item.played_at").alias("instant"), F.col("item.artists.id").alias("ids")) \
+        .where("instant is not null and size(ids) > 0")
+    played = first_row_per_key(listed, ["listener_id", "instant"], ("polled_at", "pos"), ["ids"], combine=False)
+    each = played.select("listener_id", F.col("ids")[0].alias("lead"), F.explode(F.array_distinct("ids")).alias("artist_id"))
+    leads = F.coalesce(F.col("lead") == F.col("artist_id"), F.lit(False))
+    per_listener = each.where("artist_id is not null").groupBy("artist_id", "listener_id").agg(
+        F.count_if(leads).alias("lead"), F.count_if(~leads).alias("guest"))
+    return per_listener.groupBy("artist_id").agg(
+        F.sum("lead").alias("lead_plays"), F.sum("guest").alias("guest_plays"), F.count(F.lit(1)).alias("listeners"),
+        (F.sum("guest") / F.sum(F.col("lead") + F.col("guest"))).alias("guest_share"))
+
+
+def popularity_drift_on_load(plays: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per local day: the popularity stored with plays against what pages showed for the track on that day.
+
+    The page value is that of the day's first item by poll time, listener and position. Values that are missing or
+    outside 0 to 100 aren't compared. Plays are counted per track and value before they meet the page values, so a
+    viral track is a few rows.
+    """
+    rated = F.col("popularity").between(0, 100)
+    order = ["date_time_inserted", "track_id", F.col("popularity").asc_nulls_last()]
+    stored = first_row_per_key(plays, ["listener_id", "timestamp_id"], order, ["track_id", "popularity", "play_date"], combine=False)
+    counted = stored.groupBy("play_date", "track_id", F.when(rated, F.col("popularity")).alias("stored")).agg(F.count(F.lit(1)).alias("n"))
+    items = distinct_pages(with_item_fields(pages, "track_id", "popularity")).select(*PAGE_KEY, F.posexplode("items").alias("pos", "item"))
+    shown = items.select(*PAGE_KEY, "pos", "item.*").where(rated & F.col("track_id").isNotNull()) \
+        .groupBy("track_id", F.to_date(to_wall_clock("polled_at")).alias("play_date")) \
+        .agg(F.min_by("popularity", F.struct("polled_at", "listener_id", "pos")).alias("shown"))
+    error = F.col("stored") - F.col("shown")
+    compared = F.when(error.isNotNull(), F.col("n"))
+    return counted.join(shown, ["track_id", "play_date"], "left").groupBy("play_date").agg(
+        F.sum("n").alias("plays"), F.coalesce(F.sum(compared), F.lit(0)).alias("compared"),
+        F.coalesce(F.sum(F.when(error != 0, F.col("n"))), F.lit(0)).alias("changed"),
+        (F.sum(error * F.col("n")) / F.sum(compared)).alias("mean_error"),
+        (F.sum(F.abs(error) * F.col("n")) / F.sum(compared)).alias("mean_abs_error"),
+        F.max(F.abs(error)).cast("int").alias("max_abs_error"))
+
+
+def listener_churn(polls: DataFrame, pages: DataFrame, hours: int = 24) -> DataFrame:
+    """Per listener and week with a page: do polls succeed but show only plays from before?
+
+    Weeks start on Monday, 00:00 UTC, and go by poll time. A week's plays of one listener are few, so their
+    distinct instants are counted from one set per group.
+    """
+    def week(instant: str) -> F.Column:
+        day = utc_date(instant)
+        return F.date_sub(day, F.weekday(day)).alias("week")
+
+    times = F.transform(F.coalesce("items", F.array()), lambda item: parse_instant(item["played_at"]))
+    per_page = distinct_pages(with_item_fields(pages, "played_at")).select(
+        "listener_id", "polled_at", week("polled_at"), F.array_compact(times).alias("times"))
+    fresh = F.filter("times", lambda t: t >= lookback_cutoff("polled_at", hours))
+    weekly = per_page.groupBy("listener_id", "week").agg(
+        F.count(F.lit(1)).alias("pages"), F.size(F.array_distinct(F.flatten(F.collect_list(fresh)))).cast("long").alias("new_plays"),
+        F.max(F.array_max("times")).alias("last_played"))
+    ok = polls.where("status = 'ok'").groupBy("listener_id", week("polled_at")).agg(F.count(F.lit(1)).alias("ok_polls"))
+    joined = weekly.join(ok, ["listener_id", "week"], "left").withColumn("ok_polls", F.coalesce("ok_polls", F.lit(0)))
+    return joined.select("listener_id", "week", "ok_polls", "pages", "new_plays", "last_played",
+                         F.expr("ok_polls > 0 and new_plays = 0 and last_played is not null").alias("churned"))

@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +31,15 @@ from playlog.operators import dedup, items as it, quality
 from playlog.operators.batch import PageBatch, with_item_faults
 from playlog.schemas import PAGE_KEY, STAR_KEYS
 from playlog.session import ensure_checkpoint_dir
+from playlog.sources.files import path_exists
 from playlog.sources.pages import parse_lines
 from playlog.sources.star import StarTables, scan_loaded_keys, stamp_inserted_at
 
 log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "table_name string, status string, appended bigint"
+EXPLAINED_SCHEMA = ("table_name string, check_name string, severity string, violations bigint, pages bigint, status string, "
+                    "decisive boolean")
 
 
 @dataclass
@@ -93,45 +95,67 @@ def append_new_rows(star, albums: DataFrame, artists: DataFrame, plays: DataFram
     return appended
 
 
-def run_batch(spark: SparkSession, pages: DataFrame, star: StarTables,
-              options: LoadOptions | None = None) -> DataFrame:
-    """The daily load over a batch of pages; returns ``(table_name, status, appended)``.
+def checked_load(star: StarTables, batch: PageBatch, options: LoadOptions) -> tuple[list, str, dict]:
+    """Run every check before any write, then load unless an error-level check fails.
 
-    Every check runs before any write, in one job, and what it finds is logged. If an
-    error-level check fails nothing is written (status ``rejected``); if no item survives the lookback
-    nothing is written (``empty``); otherwise unstored keys are appended
-    (``loaded``).
+    Returns what the checks found, the status (``rejected``, ``empty`` if no item survives the
+    lookback, else ``loaded``) and the rows appended to each table. What the checks found is also logged.
     """
-    options = options or LoadOptions()
     star.create_if_absent()
+    report = quality.load_report(batch)
+    for row in report:
+        if row.violations:
+            log.log(logging.ERROR if row.severity == "error" else logging.WARNING, "%s in %s: check %s has %d violations",
+                    row.severity, row.table_name, row.check_name, row.violations)
+    pages_row = next(r for r in report if r.check_name == "not_empty")
+    if quality.failed_checks(report):
+        return report, "rejected", {}
+    if pages_row.violations == pages_row._pages:
+        return report, "empty", {}
+    return report, "loaded", append_new_rows(star, batch.albums, batch.artists, batch.plays, options)
+
+
+def run_batch(spark: SparkSession, pages: DataFrame, star: StarTables,
+              options: LoadOptions | None = None) -> DataFrame:
+    """The daily load over a batch of pages, all or nothing; returns ``(table_name, status, appended)``."""
+    options = options or LoadOptions()
     batch = PageBatch(pages, options.hours, options.artist_name_from, options.page_cap).persist()
     try:
-        report = quality.load_report(batch)
-        for row in report:
-            if row.violations:
-                log.log(logging.ERROR if row.severity == "error" else logging.WARNING, "%s in %s: check %s has %d violations",
-                        row.severity, row.table_name, row.check_name, row.violations)
-        pages_row = next(r for r in report if r.check_name == "not_empty")
-        if quality.failed_checks(report):
-            status, counts = "rejected", {}
-        elif pages_row.violations == pages_row._pages:
-            status, counts = "empty", {}
-        else:
-            counts = append_new_rows(star, batch.albums, batch.artists, batch.plays, options)
-            status = "loaded"
+        _, status, counts = checked_load(star, batch, options)
     finally:
         batch.unpersist()
     rows = [(t, status, counts.get(t, 0)) for t in ("plays", "albums", "artists")]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def explain_load(spark: SparkSession, pages: DataFrame, star: StarTables, report_path: str,
+                 options: LoadOptions | None = None) -> DataFrame:
+    """The daily load with its check report kept as a table, also when the load is refused.
+
+    One row per check: ``table_name, check_name, severity, violations, pages`` (how many pages the
+    violations come from), the load's ``status``, and ``decisive``, true for the check that refused it.
+    """
+    options = options or LoadOptions()
+    batch = PageBatch(pages, options.hours, options.artist_name_from, options.page_cap).persist()
+    try:
+        report, status, _ = checked_load(star, batch, options)
+        faulty = {(r.table_name, r.check_name): r.pages for r in quality.faulty_page_counts(batch).collect()}
+    finally:
+        batch.unpersist()
+    found = {(r.table_name, r.check_name): r for r in report}
+    order = [("plays", check) for check in quality.PLAY_CHECK_ORDER] + [
+        (table, check) for table in ("albums", "artists") for check in quality.DIM_CHECK_ORDER]
+    decisive = next((k for k in order if found[k].severity == "error" and found[k].violations), None)
+    rows = [(*k, found[k].severity, found[k].violations, faulty.get(k, 0), status, k == decisive) for k in order]
+    spark.createDataFrame(rows, EXPLAINED_SCHEMA).coalesce(1).write.mode("append").parquet(report_path)
+    return spark.createDataFrame(rows, EXPLAINED_SCHEMA)
+
+
 def quarantine(rows: DataFrame, path: str, key: list[str]) -> None:
     """Append rows whose key is not in the quarantine yet, so that a repeated load adds nothing."""
-    try:
+    if path_exists(rows.sparkSession, path):
         known = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*key).distinct()
         rows = rows.join(known, key, "left_anti")
-    except AnalysisException:  # nothing was ever put there
-        pass
     rows.write.mode("append").parquet(path)
 
 

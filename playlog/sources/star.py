@@ -3,6 +3,10 @@
 Tables are Parquet folders under one root; the fact table is partitioned by
 ``play_date`` so that key scans for a batch read only the dates the batch
 touches. Loads only ever append: a stored row is never changed.
+
+Repairs do change rows. They write a whole new version of a table beside the old one,
+which readers keep using until one small file names the new version. A stop at any
+moment leaves either the old table or the new one.
 """
 
 from __future__ import annotations
@@ -10,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,7 @@ from pyspark.sql import types as T
 from playlog.functions import to_wall_clock
 from playlog.operators.dedup import no_null
 from playlog.schemas import STAR, STAR_KEYS
+from playlog.sources.files import create_marker, names_in, path_exists
 
 PARTITION_COLUMNS = {"plays": ["play_date"], "albums": [], "artists": []}
 
@@ -35,15 +39,16 @@ class StarTables:
         self.root = root.rstrip("/")
         self.base = base
 
+    def version(self, table: str) -> int:
+        """How often the table was replaced; 0 for one that loads alone have written."""
+        return max(map(int, names_in(self.spark, f"{self.root}/_versions/{table}")), default=0)
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        version = self.version(table)
+        return f"{self.root}/{table}.v{version}" if version else f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(STAR[table]).parquet(self.path(table)).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(table))
 
     def create_if_absent(self) -> None:
         """Create the three tables when absent (fact partitioned by ``play_date``)."""
@@ -54,23 +59,30 @@ class StarTables:
 
     def read(self, table: str) -> DataFrame:
         own = self.spark.read.schema(STAR[table]).parquet(self.path(table))
-        return own if self.base is None else self.base(table).unionByName(own)
+        return own if self.base is None or self.version(table) else self.base(table).unionByName(own)
 
     def append(self, table: str, rows: DataFrame, written: Observation | None = None) -> None:
         """Append rows, conformed by column name to the table's shape; ``written`` observes their number as ``rows``."""
-        self._write(table, rows, "append", written)
+        self._write(table, rows, "append", self.path(table), written)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Write a table from scratch (backfills)."""
-        self._write(table, rows, "overwrite")
+        self._write(table, rows, "overwrite", self.path(table))
+
+    def switch(self, table: str, rows: DataFrame) -> None:
+        """Replace a table by rows that may be read from it. The old version stays on disk, unread."""
+        written = [int(name.rpartition(".v")[2]) for name in names_in(self.spark, self.root) if name.startswith(f"{table}.v")]
+        version = 1 + max(written, default=0)  # also past a version whose repair stopped midway
+        self._write(table, rows, "errorifexists", f"{self.root}/{table}.v{version}")
+        create_marker(self.spark, f"{self.root}/_versions/{table}/{version}")
 
-    def _write(self, table: str, rows: DataFrame, mode: str, written: Observation | None = None) -> None:
+    def _write(self, table: str, rows: DataFrame, mode: str, path: str, written: Observation | None = None) -> None:
         """Write few files of even size: rows meet by partition value, and large partitions are split by measured size."""
         columns = PARTITION_COLUMNS[table]
         even = conform_to_target(rows, STAR[table]).hint("rebalance", *columns)
         if written is not None:
             even = even.observe(written, F.count(F.lit(1)).alias("rows"))
-        even.write.mode(mode).partitionBy(*columns).parquet(self.path(table))
+        even.write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def conform_to_target(rows: DataFrame, schema: T.StructType) -> DataFrame:
