@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from playlog.llm.chat_format import format_conversations, read_turns, trained_text
 from playlog.llm.decontamination import MASKS, MIN_WORDS, benchmark_overlaps, drop_contaminated
 from playlog.llm.fingerprint import fingerprint, likeness
-from playlog.llm.html_text import extract_main_text
+from playlog.llm.html_text import extract_main_text, page_blocks
 from playlog.llm.language import fit_languages, identify_languages
 from playlog.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -121,6 +122,10 @@ ARTICLE = ("<html><head><title>t</title></head><body class='has-sidebar'><header
 
 @pytest.mark.parametrize("html, expected", [
     (ARTICLE, "A & B\n\none two three\n\nfour\n\nfive"), (None, ""), ("", ""), ("<article></article>", ""),
+    ("<article><p title=it's>one</p><p>two</p></article><p>three's</p>", "one\n\ntwo"),
+    ("<article><p title=\"a > b\">one</p><p title='x>two</p>", "one\n\ntwo"),
+    ("<article><p class=share-price>up</p><p class='header-note'>note</p><p class=share-buttons>like</article>", "up\n\nnote"),
+    ("<article>one</ul><div>two</section></div>three</article>", "one\n\ntwo\n\nthree"),
     ("plain <i>text</i>", "plain text"), ("<article>cut &lt; off <p>here <", "cut < off\n\nhere <"),
 ])
 def test_page_text(spark, html, expected):
@@ -128,6 +133,13 @@ def test_page_text(spark, html, expected):
     assert [r.text for r in extract_main_text(page).collect()] == [expected]
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<a x=", "<a x='", "</p ", "<div>", "<div></ul>", "<script ", "<!-- ", "&", "<head "])
+def test_a_megabyte_of_broken_markup_takes_linear_time(piece):
+    before = time.process_time()
+    page_blocks("<ul>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - before < 5
+
+
 def test_repeated_runs_of_a_host_are_boilerplate(spark):
     top, bottom = "Welcome to our site about many different small things", "All rights reserved by the people who made this page"
     bodies = [text(40) for _ in range(5)]
