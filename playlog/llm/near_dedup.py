@@ -45,7 +45,7 @@ from playlog.llm.wordhash import Words, mix, text_words, window_hashes
 # Classes on a list up to this length are all compared with each other.
 SHORT_LIST = 16
 # Classes whose estimated overlap reaches this belong to one family.
-FAMILY_SHARE = 0.15
+FAMILY_SHARE = 0.25
 
 _SETS = "id long, text_hash long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
