@@ -10,11 +10,11 @@ into a finite-state transducer:
 * So every prefix of a piece has one encoding, and it extends the encoding of a shorter
   prefix by one token.
 
-A state holds the token sequences that can still become the encoding, each with the bytes
-it has begun to match. Tokens that all of them share are emitted at once. Sequences die out
-after at most as many bytes as the longest token has, which bounds both the states and the
-lookahead. States are built when a text first needs them, so the time is linear in the
-text, also for one endless word.
+A state holds the tokens that have begun and can still go on, each with the token before it.
+Every byte leads to a next state and to the last token of the prefix that it ends. Going back
+from token to token gives the encoding. Tokens are emitted once all encodings that can still
+go on share them. Those part for only a few tokens, which bounds the lookahead. States are
+built when a text first needs them, so the time is linear in the text, also for one endless word.
 
 Decoding streams: token bytes go through an incremental UTF-8 decoder that carries a
 character cut between two tokens.
@@ -26,7 +26,7 @@ import base64
 import codecs
 import gc
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
@@ -43,12 +43,16 @@ START = -1
 # The rank of pairs that don't merge.
 NEVER = float("inf")
 # What a worker remembers: states of the transducer, pairs of tokens, and the encodings of pieces up to a length.
-MOST_STATES = 1 << 15
+MOST_STATES = 1 << 16
 MOST_BORDERS = 1 << 17
 MOST_PIECES = 1 << 17
 REMEMBERED_CHARS = 32
+# Short pieces that are encoded side by side.
+PIECES_AT_ONCE = 1 << 14
+# Bytes of a longer piece that are read before settled tokens are emitted.
+STRETCH = 1 << 12
 # Text cut into pieces at once; a longer single text is still cut whole.
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 21
 # Token ids handed to the decoder at once.
 CHUNK = 1 << 14
 
@@ -115,28 +119,34 @@ class Vocabulary:
 class Transducer:
     """Encodes pieces with one table lookup a byte.
 
-    A thread is ``(node, tokens)``: a node of the tree of all token bytes and the tokens before it, from the
-    last emitted one on. At the root of the tree, the tokens are the encoding of all bytes read so far.
+    A thread is ``(node, token)``: a node of the tree of all token bytes, for a token that has begun, and the
+    token before it. Every move gives the last token of the encoding of all bytes read so far.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         nodes: dict[int, int] = {}
         token_at: dict[int, int] = {}
+        self.depth = [0]
         for token, rank in vocabulary.ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 node = nodes.setdefault(node << 8 | byte, len(nodes) + 1)
+                if node == len(self.depth):
+                    self.depth.append(depth)
             token_at[node] = rank
         inner = {branch >> 8 for branch in nodes}
         # From a node and a byte to the next node, or none where no token goes on, and the token that ends there.
         self.branches = {branch: (node if node in inner else None, token_at.get(node)) for branch, node in nodes.items()}
+        self.size = {rank: len(token) for token, rank in vocabulary.ranks.items()}
+        self.sizes = np.zeros(max(self.size) + 1, np.int64)
+        self.sizes[list(self.size)] = list(self.size.values())
         # The threads of every state, the number of every state, and from a state's number and a
-        # byte to the next state and the tokens emitted on the way.
+        # byte to the next state and the last token there.
         self.threads: list[tuple] = []
         self.numbers: dict[tuple, int] = {}
-        self.moves: dict[int, tuple[int, bytes]] = {}
-        self._number(((0, (START,)),))
+        self.moves: dict[int, tuple[int, int]] = {}
+        self._number(((0, START),))
 
     def _number(self, threads: tuple) -> int:
         number = self.numbers.setdefault(threads, len(self.threads))
@@ -144,46 +154,82 @@ class Transducer:
             self.threads.append(threads)
         return number
 
-    def _advance(self, state: int, byte: int) -> tuple[int, bytes]:
-        alive, encoded = [], None
+    def _advance(self, state: int, byte: int) -> tuple[int, int]:
+        alive, last = [], None
         branches, stay_apart = self.branches, self.vocabulary.stay_apart
-        for node, tokens in self.threads[state]:
+        for node, before in self.threads[state]:
             if (branch := branches.get(node << 8 | byte)) is None:
                 continue
             node, token = branch
             if node is not None:
-                alive.append((node, tokens))
-            if token is not None and encoded is None and stay_apart(tokens[-1], token):
-                encoded = (*tokens, token)
-        alive.append((0, encoded))
-        # The first thread covers the fewest bytes, so its tokens are never the beginning of another's.
-        first, shared, emitted = alive[0][1], 1, b""
-        while shared < len(first) and all([tokens[shared] == first[shared] for _, tokens in alive]):
-            shared += 1
-        if shared > 1:
-            alive = [(node, tokens[shared - 1:]) for node, tokens in alive]
-            emitted = packed(first[1:shared])
-        threads = tuple(alive)
-        if len(self.threads) < MOST_STATES:
-            move = self.moves[state << 8 | byte] = self._number(threads), emitted
-            return move
-        start = self.threads[0]
+                alive.append((node, before))
+            if token is not None and last is None and stay_apart(before, token):
+                last = token
+        alive.append((0, last))
+        move = self.moves[state << 8 | byte] = self._number(tuple(alive)), last
+        return move
+
+    def _make_room(self, state: int = 0) -> int:
+        """Forget all states but the given one if there are too many. Returns its new number."""
+        if len(self.threads) <= MOST_STATES:
+            return state
+        start, threads = self.threads[0], self.threads[state]
         for table in (self.threads, self.numbers, self.moves):
             table.clear()
         self._number(start)
-        return self._number(threads), emitted
+        return self._number(threads)
+
+    def _settled(self, state: int, last: list[int]) -> int:
+        """How many of the bytes read have their final tokens: up to where the encodings that can still go on meet."""
+        ends = {len(last) - self.depth[node] for node, _ in self.threads[state]}
+        while len(ends) > 1:
+            end = max(ends)
+            ends.remove(end)
+            ends.add(end - self.size[last[end - 1]])
+        return ends.pop()
 
     def encode_piece(self, piece: bytes) -> bytes:
         """The ids of a piece as packed 32-bit integers."""
         if (token := self.vocabulary.ranks.get(piece)) is not None:  # also one that no merges lead to
             return packed((token,))
-        ids = b""
-        state, moves = 0, self.moves
-        for byte in piece:
-            state, emitted = moves.get(state << 8 | byte) or self._advance(state, byte)
-            if emitted:
-                ids += emitted
-        return ids + packed(self.threads[state][-1][1][1:])
+        emitted, last = [], []
+        state, moves, size = 0, self.moves, self.size
+        for begin in range(0, len(piece), STRETCH):
+            state = self._make_room(state)
+            for byte in piece[begin:begin + STRETCH]:
+                state, token = moves.get(state << 8 | byte) or self._advance(state, byte)
+                last.append(token)
+            settled = end = len(last) if begin + STRETCH >= len(piece) else self._settled(state, last)
+            tokens = []
+            while end:
+                tokens.append(last[end - 1])
+                end -= size[last[end - 1]]
+            emitted.append(packed(tokens[::-1]))
+            del last[:settled]
+        return b"".join(emitted)
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Encode many short pieces side by side: each round reads one byte of all, and makes every different move once."""
+        self._make_room()
+        length = np.array([len(piece) for piece in pieces])
+        width = max(1, length.max())
+        data = np.array(pieces, f"S{width}").view(np.uint8).reshape(-1, width)
+        state, last = np.zeros(len(pieces), np.int64), np.zeros(data.shape, np.int32)
+        for at in range(width):
+            rows = np.flatnonzero(length > at)
+            keys, of_key = np.unique(state[rows] << 8 | data[rows, at], return_inverse=True)
+            moves = [self.moves.get(key) or self._advance(key >> 8, key & 255) for key in keys.tolist()]
+            state[rows], last[rows, at] = np.array(moves, np.int64).reshape(-1, 2)[of_key].T
+        # Back from the end of every piece, token by token.
+        ids, count, end = np.zeros_like(last), np.zeros_like(length), length.copy()
+        while len(rows := np.flatnonzero(end)):
+            count[rows] += 1
+            token = last[rows, end[rows] - 1]
+            ids[rows, width - count[rows]] = token
+            end[rows] -= self.sizes[token]
+        flat, ends = ids[np.arange(width) >= width - count[:, None]].tobytes(), (4 * np.cumsum(count)).tolist()
+        whole = map(self.vocabulary.ranks.get, pieces)
+        return [flat[a:b] if token is None else packed((token,)) for a, b, token in zip([0, *ends], ends, whole)]
 
 
 class Encodings(dict):
@@ -195,23 +241,28 @@ class Encodings(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece) or self.machine.encode_piece(piece.encode())
-        if len(piece) <= REMEMBERED_CHARS:
-            self[piece] = ids
-        return ids
+        return self.machine.encode_piece(piece.encode())
 
     def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Encode texts that are cut into pieces."""
         if len(self) >= MOST_PIECES:
             self.older = dict(self)
             self.clear()
+        new = []
+        for piece in set().union(*texts).difference(self):
+            if piece in self.older:
+                self[piece] = self.older[piece]
+            elif len(piece) <= REMEMBERED_CHARS:
+                new.append(piece)
         # In sorted order, pieces with a common beginning share the states that were just built.
-        for piece in sorted(set().union(*texts).difference(self)):
-            self[piece]
+        new.sort()
+        for begin in range(0, len(new), PIECES_AT_ONCE):
+            some = new[begin:begin + PIECES_AT_ONCE]
+            self.update(zip(some, self.machine.encode_pieces([piece.encode() for piece in some])))
         return [np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32) for pieces in texts]
 
 
-def packed(ids: tuple[int, ...]) -> bytes:
+def packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"={len(ids)}i", *ids)
 
 

@@ -31,11 +31,14 @@ def merge_plainly(piece: bytes) -> tuple[int, ...]:
 def test_pieces_match_the_merge_loop_also_when_states_are_forgotten(monkeypatch):
     random.seed(3)
     pieces = [bytes(random.choices(b"theinga r", k=random.randint(1, 30))) for _ in range(3000)] + [b"a" * n for n in range(1, 40)]
-    for most in (byte_bpe.MOST_STATES, 20):
+    expected = [packed(merge_plainly(piece)) for piece in pieces]
+    for most, stretch in ((byte_bpe.MOST_STATES, byte_bpe.STRETCH), (20, 1), (20, 3)):
         monkeypatch.setattr(byte_bpe, "MOST_STATES", most)
+        monkeypatch.setattr(byte_bpe, "STRETCH", stretch)
         machine = Transducer(Vocabulary(RANKS))
-        assert all(machine.encode_piece(piece) == packed(merge_plainly(piece)) for piece in pieces)
-        assert len(machine.threads) <= most + 1
+        assert [machine.encode_piece(piece) for piece in pieces] == expected
+        assert len(machine.threads) <= most + 1 + stretch
+        assert machine.encode_pieces([b"", *pieces, b"\0", b"a\0"]) == [b"", *expected, packed([0]), packed([97, 0])]
 
 
 def test_an_endless_word_takes_linear_time():
