@@ -31,6 +31,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,14 @@ NEVER = float("inf")
 # What a worker remembers: states of the transducer, pairs of tokens, and the encodings of pieces up to a length.
 MOST_STATES = 1 << 16
 MOST_BORDERS = 1 << 17
-MOST_PIECES = 1 << 17
+MOST_PIECES = 3 << 15
 REMEMBERED_CHARS = 32
 # Short pieces that are encoded side by side.
 PIECES_AT_ONCE = 1 << 14
 # Bytes of a longer piece that are read before settled tokens are emitted.
 STRETCH = 1 << 12
-# Text cut into pieces at once; a longer single text is still cut whole.
-GROUP_CHARS = 1 << 21
+# Bytes of text, or ids, that a worker handles at once; a longer single text is still handled whole.
+PORTION = 1 << 20
 # Token ids handed to the decoder at once.
 CHUNK = 1 << 14
 
@@ -318,41 +319,35 @@ def _with_column(docs: DataFrame, name: str, kind: str):
     return docs.limit(0).select("*", F.lit(None).cast(kind).alias(name)).schema
 
 
-def text_groups(column: pa.Array) -> Iterator[list[str]]:
-    """The texts of a column in groups of some size, so that their pieces fit into memory. Null reads as empty."""
-    group, chars = [], 0
-    for text in column:
-        group.append(text.as_py() or "")
-        chars += len(group[-1])
-        if chars > GROUP_CHARS:
-            yield group
-            group, chars = [], 0
-    yield group
+def portions(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever the sizes of its rows reach another multiple of ``PORTION``."""
+    part = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PORTION
+    borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for begin, end in zip(borders, borders[1:]):
+        yield batch.slice(begin, end - begin)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], rank_file: bytes, text_at: int, ids_col: str,
             pattern: str) -> Iterator[pa.RecordBatch]:
     split = regex.compile(pattern).findall
     encodings = _encodings(rank_file)
-    for batch in batches:
+    for part in (part for batch in batches for part in portions(batch, pc.binary_length(batch.column(text_at)))):
         gc.disable()  # the large tables hold no cycles, and looking for some takes a quarter of the time
         try:
-            ids: list[np.ndarray] = []
-            for some in text_groups(batch.column(text_at)):
-                ids += encodings.encode([split(text) for text in some])
+            ids = encodings.encode([split(text or "") for text in part.column(text_at).to_pylist()])
         finally:
             gc.enable()
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))
-        yield batch.append_column(ids_col, column)
+        yield part.append_column(ids_col, column)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], rank_file: bytes, ids_at: int, text_col: str) -> Iterator[pa.RecordBatch]:
     tokens = _vocabulary(rank_file).tokens
-    for batch in batches:
+    for part in (part for batch in batches for part in portions(batch, pc.list_value_length(batch.column(ids_at)))):
         texts = []
-        for row in batch.column(ids_at):
+        for row in part.column(ids_at):
             ids = row.values.to_numpy(zero_copy_only=False) if row.is_valid else ()
             chunks = (ids[i:i + CHUNK].tolist() for i in range(0, len(ids), CHUNK))
             texts.append("".join(decode_stream(chunks, tokens)))
-        yield batch.append_column(text_col, pa.array(texts, pa.string()))
+        yield part.append_column(text_col, pa.array(texts, pa.string()))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from playlog.llm import byte_bpe
@@ -70,6 +72,15 @@ def test_decoding_carries_characters_across_chunks_and_marks_broken_ones():
     assert "".join(decode_stream([[0xE6]], tokens)) == "�"
 
 
+def test_batches_are_cut_by_size(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "PORTION", 10)
+    texts = ["a" * 4, None, "b" * 7, "c" * 50, "", "d", "e" * 9]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    parts = [part.column(0).to_pylist() for part in byte_bpe.portions(batch, pc.binary_length(batch.column(0)))]
+    assert parts == [texts[:2], texts[2:3], texts[3:6], texts[6:]]
+    assert [part.num_rows for part in byte_bpe.portions(batch[:0], pc.binary_length(batch[:0].column(0)))] == [0]
+
+
 def test_empty_tables_and_vocabularies_without_all_bytes(spark):
     docs = spark.createDataFrame([], "text string")
     ranks = rank_file(RANKS)
