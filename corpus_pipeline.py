@@ -36,7 +36,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The budget is the smallest that loses no document; small branches are repeated up to their weight."""
-    return mix_sources(spark, docs, mixing_levels(), tokens=F.length("text")).select(*docs.columns)
+    mixed = mix_sources(spark, docs, mixing_levels(), tokens=F.length("text"), epoch_col="__epoch", tokens_col="__size")
+    return mixed.select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from playlog.llm.wordhash import Words, mix, span_hashes, split_words, text_bloc
 
 UNKNOWN = "und"
 RUNS = (4, 3, 2, 1)
-# Training reads about so many documents, drawn by a hash of the text, and keeps so many words and runs per language.
-SAMPLE_DOCUMENTS = 20_000
+# Training reads about so many documents of every language, drawn by a hash of the text, and keeps so many of its
+# words and runs.
+LANGUAGE_DOCUMENTS = 5_000
 MOST_KEYS = 50_000
 
 # Words are runs of ASCII letters and of all other characters beyond ASCII.
@@ -86,10 +87,11 @@ def character_runs(found: Words, data: np.ndarray, words: np.ndarray, size: int)
 
 
 def fit_languages(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from a sample of the documents that have a text and a language."""
+    """Learn from a sample of the documents that have a text and a language; a rare language is read whole."""
     usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, usable.count()))
-    drawn = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int(share * (1 << 30))
+    shares = [value for lang, n in usable.groupBy(lang_col).count().collect() for value in (F.lit(lang), F.lit(LANGUAGE_DOCUMENTS / n))]
+    share = F.create_map(*shares)[F.col(lang_col)] if shares else F.lit(0.0)
+    drawn = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30)
     counts = (usable.where(drawn).select(F.col(lang_col).alias("lang"), F.lower(text_col).alias("text"))
               .mapInArrow(_count_keys, "lang string, size int, key long, n long")
               .groupBy("lang", "size", "key").agg(F.sum("n").alias("n")))
@@ -108,10 +110,14 @@ def fit_languages(docs: DataFrame, *, text_col: str = "text", lang_col: str = "l
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, 0 to 1. A text that is null or has no letter gets ``und`` and 0."""
+    """Add ``lang_pred`` and ``score``, 0 to 1. A text that is null or has no letter gets ``und`` and 0.
+
+    Columns that already have these names are replaced.
+    """
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    texts = docs.withColumn("__letters", F.when(lettered, F.lower(text_col)))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "lang_pred string", "score double"])
+    texts = docs.withColumn("__letters", F.when(lettered, F.lower(text_col))).drop("lang_pred", "score")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "__letters"), "lang_pred string",
+                        "score double"])
     return texts.mapInArrow(partial(_identified, model=model), schema)
 
 

@@ -91,13 +91,15 @@ def leaf_budgets(tokens: Mapping[Path, int], weights: Mapping[Path, float], tota
 
 def mix_sources(spark: SparkSession, docs: DataFrame, levels: Sequence[Column], *, id_col: str = "doc_id",
                 text_col: str = "text", tokens: Column | None = None, weights: Mapping[Path, float] | None = None,
-                total: float | None = None, max_epochs: float = 4, seed: int = 0) -> DataFrame:
+                total: float | None = None, max_epochs: float = 4, seed: int = 0, epoch_col: str = "epoch",
+                tokens_col: str = "tokens") -> DataFrame:
     """Select documents, repeated by epoch where a leaf is read more than once, to fill the leaves' budgets.
 
     ``levels`` are the columns of the tree from the root down; null is a value of its
     own. Without ``weights``, branches are weighted by their smoothed size. Returns the
-    columns of ``docs``, ``epoch`` (from 0) and ``tokens``. A document without tokens
-    costs nothing and comes once, unless its leaf gets no budget.
+    columns of ``docs``, ``epoch_col`` (from 0) and ``tokens_col``; columns that already have
+    these names are replaced. A document without tokens costs nothing and comes once, unless
+    its leaf gets no budget.
     """
     count = word_count(text_col) if tokens is None else tokens
     names = [f"__level{i}" for i in range(len(levels))]
@@ -139,8 +141,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, levels: Sequence[Column],
     schema = ", ".join([*(f"{name} string" for name in names), "__epochs int", "__last long"])
     times = F.col("__epochs") + ((F.col("__order") <= F.col("__last")) & (F.col("__last") > -(1 << 63))).cast("int")
     return (_with_plan(sized, spark.createDataFrame(cuts, schema), names, len(cuts)).withColumn("__times", times)
-            .where("__times > 0").select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("__times") - 1)).alias("epoch"),
-                                         F.col("__tokens").alias("tokens")))
+            .where("__times > 0").select(*(c for c in docs.columns if c not in (epoch_col, tokens_col)),
+                                         F.explode(F.sequence(F.lit(0), F.col("__times") - 1)).alias(epoch_col),
+                                         F.col("__tokens").alias(tokens_col)))
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame, names: list[str], leaves: int) -> DataFrame:

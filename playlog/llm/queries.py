@@ -16,7 +16,7 @@ from playlog.llm.decontamination import benchmark_overlaps
 from playlog.llm.hard_negatives import mine_hard_negatives
 from playlog.llm.html_text import extract_main_text
 from playlog.llm.language import fit_languages, identify_languages
-from playlog.llm.mixing import mix_sources
+from playlog.llm.mixing import mix_sources, word_count
 from playlog.llm.near_dedup import near_duplicates
 from playlog.llm.sharding import number_slots, rendezvous_shard
 from playlog.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -70,11 +70,11 @@ def shard_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As many tokens as the corpus has, mixed so that small domains, languages and sources count for more."""
+    """As many words as the corpus has, mixed so that small domains, languages and sources count for more."""
     docs = read(spark, tables_dir, "documents")
-    tokens = docs.select(F.sum(F.length("text"))).first()[0] or 0
+    tokens = docs.select(F.sum(word_count())).first()[0] or 0
     levels = mixing_levels()
-    mixed = mix_sources(spark, docs, levels, tokens=F.length("text"), total=tokens, max_epochs=4)
+    mixed = mix_sources(spark, docs, levels, total=tokens, max_epochs=4)
     return mixed.select("doc_id", levels[0].alias("domain"), "lang", "source", "epoch", "tokens")
 
 

@@ -31,7 +31,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_id") -> DataFrame:
-    """Add the column ``shard`` to records, in one pass without a shuffle."""
+    """Add the column ``shard`` to records, in one pass without a shuffle. A column of that name is replaced."""
     return docs.withColumn("shard", rendezvous_shard(F.col(key), weights))
 
 
@@ -40,8 +40,10 @@ def number_slots(rows: DataFrame, shard_col: str = "shard") -> DataFrame:
 
     The numbers depend on the rows alone, not on their order or partitions. Equal rows
     are counted first and numbered as a run, so any number of them is no single task's
-    load. Rows should be narrow: keys and sizes, no texts.
+    load. Rows should be narrow: keys and sizes, no texts. A column that is already called
+    ``slot`` is replaced.
     """
+    rows = rows.drop("slot")
     cell = F.pmod(F.xxhash64(*rows.columns), F.lit(CELLS)).alias("__cell")
     counted = rows.select("*", cell).groupBy(*rows.columns, "__cell").agg(F.count("*").alias("__n"))
     before = Window.partitionBy(shard_col).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)

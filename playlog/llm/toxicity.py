@@ -172,9 +172,13 @@ def fit_non_negative(toxic: np.ndarray, features: list[np.ndarray], size: int, p
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add ``score``, 0 to 1, the estimated chance that the whole text is toxic. A null text reads as empty."""
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "score double"])
-    return docs.mapInArrow(partial(_scored, model=model, text=docs.columns.index(text_col)), schema)
+    """Add ``score``, 0 to 1, the estimated chance that the whole text is toxic. A null text reads as empty.
+
+    A column that is already called ``score`` is replaced.
+    """
+    texts = docs.withColumn("__text", F.col(text_col)).drop("score")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "__text"), "score double"])
+    return texts.mapInArrow(partial(_scored, model=model), schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -183,10 +187,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text",
         partial(_below, model=model, text=docs.columns.index(text_col), threshold=threshold), docs.schema)
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel, text: int) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = pa.array(model.scores(batch.column(text)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
+        scores = pa.array(model.scores(batch.columns[-1]))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], names=[*batch.schema.names[:-1], "score"])
 
 
 def _below(batches: Iterator[pa.RecordBatch], model: ToxicityModel, text: int, threshold: float) -> Iterator[pa.RecordBatch]:

@@ -68,6 +68,7 @@ def judge_urls(spark: SparkSession, urls: DataFrame, rules: Sequence[Rule], *, u
 
     ``blocked`` labels rows: true, false or null. Without it, the URLs that rules decide
     are the labels. A rule's verdict always stands. Null URLs are allowed.
+    Columns that already have one of the four names are replaced.
     """
     known = urls.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))}).withColumns({
         "rule": matching_rule(F.col("host"), F.col("path"), rules),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playlog.llm.mixing import leaf_budgets, mix_sources
+from playlog.llm.mixing import leaf_budgets, mix_sources, smoothed_weights
+from playlog.llm.queries import source_mixture
 from playlog.llm.sharding import assign_shards, number_slots
 from playlog.llm.url_filter import Rule, judge_urls
 
@@ -65,7 +66,7 @@ def test_shards_follow_weights_and_grow_into_the_new_one_only(spark):
 
 def test_slots_have_no_gap(spark):
     rows = [(i % 40, i % 3) for i in range(500)] + [(None, 1)] * 300 + [(7, None)] * 2
-    numbered = number_slots(spark.createDataFrame(rows, "key int, shard int")).collect()
+    numbered = number_slots(spark.createDataFrame(rows, "key int, shard int").withColumn("slot", F.lit("x"))).collect()
     assert Counter((r.key, r.shard) for r in numbered) == Counter(rows)
     for shard in (0, 1, 2, None):
         slots = sorted(r.slot for r in numbered if r.shard == shard)
@@ -84,15 +85,31 @@ def test_mixture_meets_its_budgets(spark):
     rows = [(i, "w " * (i % 7 + 1), "a" if i % 10 else "b", None if i % 2 else "s") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, tokens string")
     size = {lang: sum(i % 7 + 1 for i, _, x, _ in rows if x == lang) for lang in "ab"}
-    taken = mix_sources(spark, docs.drop("tokens"), [F.col("lang")], weights={("a",): 1, ("b",): 1}, total=2 * size["b"] + 5000).collect()
+    taken = mix_sources(spark, docs, [F.col("lang")], weights={("a",): 1, ("b",): 1}, total=2 * size["b"] + 5000).collect()
     for lang, budget in (("a", size["b"] + 2500), ("b", size["b"] + 2500)):
         given = min(budget, 4 * size[lang])
         assert given - 8 < sum(r.tokens for r in taken if r.lang == lang) <= given
     times = Counter(r.doc_id for r in taken if r.lang == "b")
     assert len(times) == 300 and max(times.values()) - min(times.values()) <= 1
-    whole = mix_sources(spark, docs.drop("tokens"), [F.col("lang")])
+    whole = mix_sources(spark, docs, [F.col("lang")], epoch_col="pass", tokens_col="size")
+    assert whole.columns == [*docs.columns, "pass", "size"]
     assert whole.select("doc_id").distinct().count() == 3000
-    assert mix_sources(spark, docs.drop("tokens").limit(0), [F.col("lang")]).count() == 0
+    assert mix_sources(spark, docs.limit(0), [F.col("lang")]).count() == 0
+
+
+def test_source_mixture_fills_every_leaf_with_words(spark, sf0001):
+    words, leaves = {}, {}
+    for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect():
+        words[r.doc_id] = len((r.text or "").split())
+        leaves.setdefault(("long" if len(r.text or "") >= 4000 else "short", r.lang, r.source), []).append(words[r.doc_id])
+    sizes = {leaf: sum(counts) for leaf, counts in leaves.items()}
+    taken = Counter()
+    for r in source_mixture(spark, sf0001).collect():
+        assert r.tokens == words[r.doc_id]
+        taken[r.domain, r.lang, r.source] += r.tokens
+    # Only whole documents are taken, so a leaf stays under its budget by less than its longest one.
+    for leaf, budget in leaf_budgets(sizes, smoothed_weights(sizes), sum(sizes.values()), 4).items():
+        assert budget - max(leaves[leaf]) - 1 < taken[leaf] <= budget + 1e-6
 
 
 def test_pipeline_runs_on_all_documents(spark, sf0001):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlog.llm import language
 from playlog.llm.chat_format import format_conversations, read_turns, trained_text
 from playlog.llm.decontamination import MASKS, MIN_WORDS, benchmark_overlaps, drop_contaminated
 from playlog.llm.fingerprint import fingerprint, likeness
@@ -55,13 +56,22 @@ def test_languages(spark):
     learned = spark.createDataFrame([*rows[:100], (998, None, "aa"), (999, "kela", None)], "doc_id long, text string, lang string")
     model = fit_languages(learned)
     asked = spark.createDataFrame([*rows[100:], (1000, None, "x"), (1001, "12 !?", "x"), (1002, "", None)], learned.schema)
-    found = identify_languages(asked, model).collect()
+    found = identify_languages(asked.withColumn("score", F.lit("x")), model).collect()
     assert len(found) == 63 and all(0 <= r.score <= 1 for r in found)
     assert all(r.lang_pred == (r.lang if r.doc_id < 1000 else "und") for r in found)
     nothing = identify_languages(asked, fit_languages(learned.limit(0))).select("lang_pred").distinct().collect()
     assert [r.lang_pred for r in nothing] == ["und"]
 
 
+def test_a_rare_language_is_learned_whole(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGE_DOCUMENTS", 20)
+    rows = [(f"kela mina {i} lema", "aa") for i in range(2000)] + [(f"rotu stovu {i}", "bb") for i in range(15)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["aa", "bb"]
+    found = identify_languages(spark.createDataFrame([("rotu stovu",), ("kela",)], "text string"), model).collect()
+    assert [r.lang_pred for r in found] == ["bb", "aa"]
+
+
 def test_toxicity(spark):
     # Made-up insults; a third of all texts have a few of them, half of those are labelled.
     rows, labels = [], []
@@ -74,7 +84,7 @@ def test_toxicity(spark):
     docs = spark.createDataFrame([*rows, (900, None, "x"), (901, "", "x")], DOCS)
     known = spark.createDataFrame([*labels, (3, None), (9999, 1)], "doc_id long, toxic int")
     model = fit_toxicity(spark, docs, known, learn=F.col("doc_id") % 4 != 1)
-    scores = {r[0]: r[-1] for r in score_toxicity(docs.drop("score"), model).collect()}
+    scores = {r[0]: r[-1] for r in score_toxicity(docs, model).collect()}
     held_out = [i for i in range(900) if i % 4 == 1]
     assert np.mean([(scores[i] >= 0.3) == (i % 3 == 0) for i in held_out]) > 0.97
     assert len(scores) == 902 and scores[900] == scores[901] < 0.3
@@ -129,7 +139,7 @@ ARTICLE = ("<html><head><title>t</title></head><body class='has-sidebar'><header
     ("plain <i>text</i>", "plain text"), ("<article>cut &lt; off <p>here <", "cut < off\n\nhere <"),
 ])
 def test_page_text(spark, html, expected):
-    page = spark.createDataFrame([(1, "http://a.example/1", html, "x")], "page_id long, url string, html string, text2 string")
+    page = spark.createDataFrame([(1, "http://a.example/1", html, "x")], "page_id long, url string, html string, text string")
     assert [r.text for r in extract_main_text(page).collect()] == [expected]
 
 
