@@ -45,3 +45,11 @@ def test_overlap_join_is_exact(spark, sets, k):
     got = {(r.a, r.b): r.shared for r in overlap_pairs(df, "s", "e", k).collect()}
     want = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= k}
     assert got == want
+
+
+def test_candidate_pairs_are_not_shuffled(spark, capsys):
+    from playlog.operators.similarity import jaccard_pairs
+    sets = spark.range(200).selectExpr("id % 20 as s", "id as e")
+    jaccard_pairs(sets, "s", "e", 0.3).explain()
+    plan = capsys.readouterr().out
+    assert "InArrow" in plan and "hashpartitioning(a#" not in plan and "(_small#" not in plan
