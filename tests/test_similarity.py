@@ -53,3 +53,15 @@ def test_candidate_pairs_are_not_shuffled(spark, capsys):
     jaccard_pairs(sets, "s", "e", 0.3).explain()
     plan = capsys.readouterr().out
     assert "InArrow" in plan and "hashpartitioning(a#" not in plan and "(_small#" not in plan
+
+
+def test_most_similar_listeners_with_ties(spark, capsys):
+    from playlog.operators.similarity import similar_listeners
+    # Made up: 30 listeners with the same two tracks, and one who shares one of them.
+    plays = spark.range(31).selectExpr("id as listener_id", "explode(if(id < 30, array('x', 'y'), array('x'))) as track_id")
+    found = similar_listeners(plays, top=3)
+    got = {(r.listener_id, r.rank): (r.neighbour_id, r.similarity) for r in found.collect()}
+    want = {(i, n + 1): (j, 1.0) for i in range(30) for n, j in enumerate([j for j in range(4) if j != i][:3])}
+    assert got == want | {(30, n + 1): (n, 0.5) for n in range(3)}
+    found.explain()
+    assert "Union" not in capsys.readouterr().out  # only the most similar leave a comparison, not all pairs twice
