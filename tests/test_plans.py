@@ -49,3 +49,12 @@ def test_fact_key_scan_prunes_partitions(spark):
 def test_flagship_scan_reads_only_declared_columns(spark, sf0001):
     plan = _plan(load.new_plays(spark, sf0001))
     assert "ReadSchema: struct<listener_id:bigint,timestamp_id:timestamp_ntz>" in plan
+
+
+def test_recommendations_are_scored_before_candidates_meet(spark):
+    from playlog.operators.models import next_track_model
+    plays = spark.sql("select id % 5 as listener_id, concat('t', id) as track_id, concat('a', id % 3) as artist_id from range(30)")
+    near = spark.sql("select 0L as listener_id, 1L as neighbour_id")
+    recommended = next_track_model(plays, iterations=1, rank=2, neighbours=near)
+    assert recommended.count() == 50
+    assert "Join" not in _plan(recommended).partition("Union")[0]
