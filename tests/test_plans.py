@@ -51,6 +51,12 @@ def test_flagship_scan_reads_only_declared_columns(spark, sf0001):
     assert "ReadSchema: struct<listener_id:bigint,timestamp_id:timestamp_ntz>" in plan
 
 
+def test_pages_are_shuffled_with_the_asked_fields_only(spark, sf0001):
+    for job, first in ((load.project_albums, "album_id"), (load.filter_lookback, "played_at"), (load.project_plays, "played_at")):
+        plan = _plan(job(spark, sf0001))
+        assert f"struct({first}, " in plan and "artist_url, " not in plan, job.__name__
+
+
 def test_recommendations_are_scored_before_candidates_meet(spark):
     from playlog.operators.models import next_track_model
     plays = spark.sql("select id % 5 as listener_id, concat('t', id) as track_id, concat('a', id % 3) as artist_id from range(30)")
