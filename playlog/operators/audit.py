@@ -88,19 +88,15 @@ def orphan_plays(plays: DataFrame, albums: DataFrame, artists: DataFrame) -> Dat
 def duplicate_pages(pages: DataFrame) -> DataFrame:
     """Pages that landed more than once, with landings and whether all copies hold equal items.
 
-    Keys are counted first; only the rows of repeated pages are compared item
-    by item.
+    Items are compared by a digest of their JSON text, so that no page is shuffled with its items. That
+    text leaves nulls out, so they differ from empty lists and texts.
     """
-    counts = pages.groupBy(*PAGE_KEY).agg(
+    items = F.coalesce(F.sha2(F.to_json("items"), 256), F.lit(""))
+    return pages.where(no_null(PAGE_KEY)).select(*PAGE_KEY, "landed_at", items.alias("_items")).groupBy(*PAGE_KEY).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("landed_at").alias("landings"),
         F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"),
+        (F.min("_items") == F.max("_items")).alias("same_items"),
     ).where("copies > 1")
-    repeated = pages.join(counts.select(*PAGE_KEY), PAGE_KEY, "left_semi")
-    same = repeated.groupBy(*PAGE_KEY).agg(
-        ((F.count("items") == 0) | ((F.count("items") == F.count(F.lit(1))) & (F.min("items") == F.max("items"))))
-        .alias("same_items"))
-    return counts.join(same, PAGE_KEY).select(*PAGE_KEY, "copies", "landings", "first_landed_at", "last_landed_at",
-                                              "same_items")
 
 
 def late_landed_pages(pages: DataFrame) -> DataFrame:

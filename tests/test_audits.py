@@ -8,7 +8,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from playlog.jobs import audit as jobs, load
-from playlog.operators.audit import late_landed_pages
+from playlog.operators.audit import duplicate_pages, late_landed_pages
+from pages import item, page, pages_df
 from test_plans import _plan
 
 
@@ -43,3 +44,15 @@ def test_page_reports_read_only_the_fields_they_need(spark, sf0001, job, fields)
     plan = _plan(job(spark, sf0001))
     assert f"items:array<struct<{fields}>>" in plan
     assert "external_urls" not in plan.split("ReadSchema", 1)[1].split("\n")[0]
+
+
+def test_copies_are_compared_without_shuffling_their_items(spark):
+    poll, play = "2024-07-02T03:00:00Z", "2024-07-02T02:00:00Z"
+    copies = {1: ([item(play)], [item(play)]), 2: ([item(play)], [item(play, name="")]), 3: (None, []), 4: (None, None),
+              5: ([item(play, artists=None)], [item(play, artists=())]), 6: ([item(play, name=None)], [item(play, name="")]),
+              7: ([item(play, album=None)], [item(play, album=(None,) * 4, album_artists=None)]), 8: ([], None, [])}
+    found = duplicate_pages(pages_df(spark, [page(n, poll, items) for n, rows in copies.items() for items in rows]))
+    assert {r.listener_id: (r.copies, r.landings, r.same_items) for r in found.collect()} == {
+        n: (len(rows), 1, n in (1, 4)) for n, rows in copies.items()}
+    plan = _plan(found)
+    assert "Join" not in plan and "min(items" not in plan
