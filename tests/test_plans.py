@@ -9,7 +9,9 @@ from contextlib import redirect_stdout
 from playlog.jobs import audit, insights, listening, load
 from playlog.session import new_work_dir
 from playlog.operators.batch import PageBatch
+from playlog.plans.batch import accepted_items
 from playlog.sources.star import StarTables, scan_loaded_keys, stamp_inserted_at
+from playlog.tables import read_table
 
 from pages import golden_page
 
@@ -57,6 +59,15 @@ def test_pages_are_shuffled_with_the_asked_fields_only(spark, sf0001):
         assert f"struct({first}, " in plan and "artist_url, " not in plan, job.__name__
 
 
+def test_kept_items_of_a_load_are_not_shuffled_again(spark, sf0001):
+    batch = PageBatch(read_table(spark, sf0001, "play_pages")).persist()
+    try:
+        assert batch.kept.count() and accepted_items(batch).count()
+        assert "Exchange" not in accepted_items(batch)._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+    finally:
+        batch.unpersist()
+
+
 def test_recommendations_are_scored_before_candidates_meet(spark):
     from playlog.operators.models import next_track_model
     plays = spark.sql("select id % 5 as listener_id, concat('t', id) as track_id, concat('a', id % 3) as artist_id from range(30)")
