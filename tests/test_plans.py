@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 from playlog.jobs import audit, insights, listening, load
 from playlog.session import new_work_dir
 from playlog.operators.batch import PageBatch
-from playlog.plans.batch import accepted_items
+from playlog.plans.batch import accepted_items, repair_missing_albums
 from playlog.sources.star import StarTables, scan_loaded_keys, stamp_inserted_at
 from playlog.tables import read_table
 
@@ -68,6 +68,11 @@ def test_kept_items_of_a_load_are_not_shuffled_again(spark, sf0001):
         batch.unpersist()
 
 
+def test_dimension_repairs_shuffle_only_the_fields_they_need(spark, sf0001):
+    plays, albums, pages = (read_table(spark, sf0001, t) for t in ("plays", "albums", "play_pages"))
+    assert "track_name, " not in _plan(repair_missing_albums(plays, albums, pages))
+
+
 def test_recommendations_are_scored_before_candidates_meet(spark):
     from playlog.operators.models import next_track_model
     plays = spark.sql("select id % 5 as listener_id, concat('t', id) as track_id, concat('a', id % 3) as artist_id from range(30)")
