@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 from playlog.jobs import audit, insights, listening, load
 from playlog.session import new_work_dir
 from playlog.operators.batch import PageBatch
-from playlog.plans.batch import accepted_items, repair_missing_albums
+from playlog.plans.batch import accepted_items, repair_missing_albums, repair_missing_artists
 from playlog.sources.star import StarTables, scan_loaded_keys, stamp_inserted_at
 from playlog.tables import read_table
 
@@ -69,8 +69,9 @@ def test_kept_items_of_a_load_are_not_shuffled_again(spark, sf0001):
 
 
 def test_dimension_repairs_shuffle_only_the_fields_they_need(spark, sf0001):
-    plays, albums, pages = (read_table(spark, sf0001, t) for t in ("plays", "albums", "play_pages"))
+    plays, albums, artists, pages = (read_table(spark, sf0001, t) for t in ("plays", "albums", "artists", "play_pages"))
     assert "track_name, " not in _plan(repair_missing_albums(plays, albums, pages))
+    assert "track_name, " not in _plan(repair_missing_artists(plays, artists, pages))
 
 
 def test_recommendations_are_scored_before_candidates_meet(spark):
