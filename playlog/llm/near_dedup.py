@@ -164,8 +164,9 @@ def _pairs_between_families(spark: SparkSession, lists: DataFrame, classes: Data
                             size: int) -> DataFrame:
     """All pairs from different families that share a long list and can pass :func:`_likely_pairs`.
 
-    Such a pair shares a known part of each sketch. With the values of all sketches in
-    one order, rare ones first, it then shares a value among the first of both.
+    Such a pair shares a known part of each sketch, so a class with fewer values that other
+    families hold too has no partner. With these values of all remaining sketches in one
+    order, rare ones first, a pair also shares a value among the first of both.
     """
     grouped = (lists.where(F.col("length") > SHORT_LIST).join(families, "node", "left")
                .select("run", "node", F.coalesce("family", "node").alias("root")))
@@ -175,21 +176,32 @@ def _pairs_between_families(spark: SparkSession, lists: DataFrame, classes: Data
     open_nodes = grouped.join(mixed, "run", "left_semi").select("node", "root").distinct()
     values = stored(spark, open_nodes.join(classes, "node").select(
         "node", "root", "n", F.size("sketch").alias("size"), F.explode("sketch").alias("value")), "values")
-    spread = values.groupBy("value").agg(F.count("*").alias("times"), several.alias("mixed"))
-    # Where no partner can have more values than a sketch holds, sketches are the sets themselves.
-    whole = 100 * F.col("n") <= percent * size
-    needed = F.when(whole, F.ceil(percent * F.col("n") / 100)).otherwise(
-        F.greatest(F.ceil(F.lit(_least_share(percent, size)) * F.col("size")), F.lit(1)))
-    first = F.slice(F.sort_array(F.collect_list(F.struct("times", "value", "mixed"))), 1, (F.col("size") - needed + 1).cast("int"))
-    rare = (values.join(spread, "value").groupBy("node", "root", "n", "size").agg(first.alias("first"))
-            .select("node", "root", "n", F.explode("first").alias("one")).where("one.mixed")
-            .select("node", "root", "n", "one.value"))
+    held = stored(spark, _values_of_able_classes(values, percent, size), "common-values")
+    times = held.groupBy("value").agg(F.count("*").alias("times"))
+    first = F.slice(F.sort_array(F.collect_list(F.struct("times", "value"))), F.lit(1), F.col("few"))
+    rare = (held.join(times, "value").groupBy("node", "root", "n", "few").agg(first.alias("first"))
+            .select("node", "root", "n", F.explode("first").alias("one")).select("node", "root", "n", "one.value"))
     rare = stored(spark, rare, "rare-values")
     return (meeting_pairs(rare, ["value"])
             .where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
+def _values_of_able_classes(values: DataFrame, percent: int, size: int) -> DataFrame:
+    """The values that other families hold too, of classes that have enough of them to be linked there.
+
+    ``few`` says among how many of them, in any common order, every partner shares one.
+    """
+    # Where no partner can have more values than a sketch holds, sketches are the sets themselves.
+    whole = 100 * F.col("n") <= percent * size
+    needed = F.when(whole, F.ceil(percent * F.col("n") / 100)).otherwise(
+        F.greatest(F.ceil(F.lit(_least_share(percent, size)) * F.col("size")), F.lit(1)))
+    common = values.groupBy("value").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+    able = (values.join(common, "value", "left_semi").groupBy("node", "root", "n", "size")
+            .agg(F.collect_list("value").alias("values")).where(F.size("values") >= needed))
+    return able.select("node", "root", "n", (F.size("values") - needed + 1).cast("int").alias("few"), F.explode("values").alias("value"))
+
+
 def _least_share(percent: int, size: int) -> float:
     """The part of a union sketch that two sets must share, five standard errors below the threshold."""
     share = percent / 100

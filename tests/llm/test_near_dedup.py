@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from playlog.llm.near_dedup import drop_near_duplicates, near_duplicates
+from playlog.llm.near_dedup import _values_of_able_classes, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, note string"
 
@@ -83,6 +83,14 @@ def test_a_family_whose_original_is_missing(spark):
     assert sorted((r.id, r.n_shingles, r.component_id) for r in found) == want
 
 
+def test_families_that_share_a_line_only_are_not_compared(spark):
+    """Made-up sketches: 50 families share 3 of 20 values, two of them share 16, of which 4 can be left out."""
+    rows = [(f, f, 20, 20, v if v < 3 or f < 2 and v < 16 else 100 * f + v) for f in range(50) for v in range(20)]
+    values = spark.createDataFrame(rows, "node long, root long, n long, size int, value long")
+    found = _values_of_able_classes(values, 80, 64).collect()
+    assert sorted((r.node, r.few, r.value) for r in found) == [(f, 1, v) for f in range(2) for v in range(16)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (None, text, "c"), (3, "other words here", "d"), (4, None, "e"), (5, "", "f")]
