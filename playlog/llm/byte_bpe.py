@@ -43,8 +43,11 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 START = -1
 # The rank of pairs that don't merge.
 NEVER = float("inf")
+# Two whole numbers are packed into one of 64 bits.
+HALF = 32
+LOWER_HALF = (1 << HALF) - 1
 # What a worker remembers: states of the transducer, pairs of tokens, and the encodings of pieces up to a length.
-MOST_STATES = 1 << 16
+MOST_STATES = 1 << 17
 MOST_BORDERS = 1 << 17
 MOST_PIECES = 3 << 15
 REMEMBERED_CHARS = 32
@@ -120,8 +123,10 @@ class Vocabulary:
 class Transducer:
     """Encodes pieces with one table lookup a byte.
 
-    A thread is ``(node, token)``: a node of the tree of all token bytes, for a token that has begun, and the
-    token before it. Every move gives the last token of the encoding of all bytes read so far.
+    A thread is a node of the tree of all token bytes, for a token that has begun, and the token before it. Every
+    move gives the last token of the encoding of all bytes read so far. Both are kept as one whole number each, which
+    takes a fraction of the memory of pairs: the node above ``HALF`` bits and the token plus one, so that ``START`` is
+    0, below them; the next state above and the last token below.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -138,36 +143,37 @@ class Transducer:
             token_at[node] = rank
         inner = {branch >> 8 for branch in nodes}
         # From a node and a byte to the next node, or none where no token goes on, and the token that ends there.
-        self.branches = {branch: (node if node in inner else None, token_at.get(node)) for branch, node in nodes.items()}
+        self.branches = {branch: (node << HALF if node in inner else None, token_at.get(node)) for branch, node in nodes.items()}
         self.size = {rank: len(token) for token, rank in vocabulary.ranks.items()}
         self.sizes = np.zeros(max(self.size) + 1, np.int64)
         self.sizes[list(self.size)] = list(self.size.values())
         # The threads of every state, the number of every state, and from a state's number and a
         # byte to the next state and the last token there.
-        self.threads: list[tuple] = []
-        self.numbers: dict[tuple, int] = {}
-        self.moves: dict[int, tuple[int, int]] = {}
-        self._number(((0, START),))
+        self.threads: list[tuple[int, ...]] = []
+        self.numbers: dict[tuple[int, ...], int] = {}
+        self.moves: dict[int, int] = {}
+        self._number((START + 1,))
 
-    def _number(self, threads: tuple) -> int:
+    def _number(self, threads: tuple[int, ...]) -> int:
         number = self.numbers.setdefault(threads, len(self.threads))
         if number == len(self.threads):
             self.threads.append(threads)
         return number
 
-    def _advance(self, state: int, byte: int) -> tuple[int, int]:
+    def _advance(self, state: int, byte: int) -> int:
         alive, last = [], None
         branches, stay_apart = self.branches, self.vocabulary.stay_apart
-        for node, before in self.threads[state]:
-            if (branch := branches.get(node << 8 | byte)) is None:
+        for thread in self.threads[state]:
+            if (branch := branches.get(thread >> HALF << 8 | byte)) is None:
                 continue
             node, token = branch
+            before = thread & LOWER_HALF
             if node is not None:
-                alive.append((node, before))
-            if token is not None and last is None and stay_apart(before, token):
+                alive.append(node | before)
+            if token is not None and last is None and stay_apart(before - 1, token):
                 last = token
-        alive.append((0, last))
-        move = self.moves[state << 8 | byte] = self._number(tuple(alive)), last
+        alive.append(last + 1)
+        move = self.moves[state << 8 | byte] = self._number(tuple(alive)) << HALF | last
         return move
 
     def _make_room(self, state: int = 0) -> int:
@@ -182,7 +188,7 @@ class Transducer:
 
     def _settled(self, state: int, last: list[int]) -> int:
         """How many of the bytes read have their final tokens: up to where the encodings that can still go on meet."""
-        ends = {len(last) - self.depth[node] for node, _ in self.threads[state]}
+        ends = {len(last) - self.depth[node] for node in (thread >> HALF for thread in self.threads[state])}
         while len(ends) > 1:
             end = max(ends)
             ends.remove(end)
@@ -198,8 +204,9 @@ class Transducer:
         for begin in range(0, len(piece), STRETCH):
             state = self._make_room(state)
             for byte in piece[begin:begin + STRETCH]:
-                state, token = moves.get(state << 8 | byte) or self._advance(state, byte)
-                last.append(token)
+                move = moves.get(state << 8 | byte) or self._advance(state, byte)
+                state = move >> HALF
+                last.append(move & LOWER_HALF)
             settled = end = len(last) if begin + STRETCH >= len(piece) else self._settled(state, last)
             tokens = []
             while end:
@@ -219,8 +226,8 @@ class Transducer:
         for at in range(width):
             rows = np.flatnonzero(length > at)
             keys, of_key = np.unique(state[rows] << 8 | data[rows, at], return_inverse=True)
-            moves = [self.moves.get(key) or self._advance(key >> 8, key & 255) for key in keys.tolist()]
-            state[rows], last[rows, at] = np.array(moves, np.int64).reshape(-1, 2)[of_key].T
+            moves = np.array([self.moves.get(key) or self._advance(key >> 8, key & 255) for key in keys.tolist()], np.int64)[of_key]
+            state[rows], last[rows, at] = moves >> HALF, moves & LOWER_HALF
         # Back from the end of every piece, token by token.
         ids, count, end = np.zeros_like(last), np.zeros_like(length), length.copy()
         while len(rows := np.flatnonzero(end)):

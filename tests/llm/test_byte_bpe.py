@@ -43,6 +43,14 @@ def test_pieces_match_the_merge_loop_also_when_states_are_forgotten(monkeypatch)
         assert machine.encode_pieces([b"", *pieces, b"\0", b"a\0"]) == [b"", *expected, packed([0]), packed([97, 0])]
 
 
+def test_states_hold_whole_numbers_only():
+    """Pairs take several times the memory, so that fewer states can be remembered and more are built again."""
+    machine = Transducer(Vocabulary(RANKS))
+    machine.encode_pieces([b"there", b"thing", b" the"])
+    assert len(machine.threads) > 5 and {type(thread) for threads in machine.threads for thread in threads} == {int}
+    assert {type(move) for move in machine.moves.values()} == {int}
+
+
 def test_an_endless_word_takes_linear_time():
     assert len(Transducer(Vocabulary(RANKS)).encode_piece(b"a" * 1_000_000)) == 4 * 250_000
 
