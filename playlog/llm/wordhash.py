@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text handled at once; a longer single text is still handled whole.
-BLOCK_BYTES = 1 << 20
+# Bytes of text handled at once; a longer single text is still handled whole. Every worker keeps tables of 32 times
+# this size, so it adds up where several share an executor's memory.
+BLOCK_BYTES = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1

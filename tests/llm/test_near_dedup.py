@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from playlog.llm import wordhash
 from playlog.llm.near_dedup import _values_of_able_classes, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, note string"
@@ -107,3 +110,13 @@ def test_empty_table(spark):
 def test_thresholds_below_80_are_refused(spark):
     with pytest.raises(ValueError):
         near_duplicates(spark, spark.createDataFrame([], SCHEMA), percent=50)
+
+
+def test_hashing_takes_little_memory_beside_the_texts():
+    column = pa.array(["a few made-up words " * 50] * 8000)
+    wordhash._powers.cache_clear()
+    tracemalloc.start()
+    words = sum(len(found.hashes) for _, found in wordhash.text_words(column))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 8000 * 200 and peak < 30 << 20
